@@ -7,6 +7,7 @@ import re
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 #: Leading or trailing white space, the no-break space U+00A0 included.
 _EDGE_SPACE = r"^[\s\u00A0]+|[\s\u00A0]+$"
@@ -42,7 +43,7 @@ def element_text(html: Column | str, element_id: str) -> Column:
     return F.when(match.isNotNull(), F.regexp_replace(decoded, _EDGE_SPACE, ""))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def title_case(names: pd.Series) -> pd.Series:
     """Trim a name, then upper-case each letter that starts it or follows a non-letter
     and lower-case the rest ("orrin's ford" -> "Orrin'S Ford")."""

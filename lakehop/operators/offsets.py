@@ -166,7 +166,7 @@ def batch_sizes(records: DataFrame, commits: DataFrame) -> DataFrame:
     """Per committed micro-batch: commit time, offsets spanned and distinct records read."""
     c = commits.dropDuplicates(["query_name", "partition", "batch_id"])
     spans = c.groupBy("query_name", "batch_id").agg(
-        F.first("committed_at").alias("committed_at"),
+        F.min("committed_at").alias("committed_at"),
         F.sum(F.col("end_offset") - F.col("start_offset")).alias("offsets_read"))
     ranges = c.select("query_name", "topic", "partition", "batch_id", "start_offset", "end_offset")
     read = (records_in_ranges(records.select(*TPO).distinct(), ranges)

@@ -105,3 +105,96 @@ def bad_payload_quarantine(spark: SparkSession, data_dir: str, quarantine_path:
     path = quarantine_path or f"{new_run_folder(spark, 'bad_payload_quarantine')}/quarantine"
     quality.bad_payloads(records).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# DuckDB statements of what the bronze jobs return, over the input tables as views.
+
+_BRONZE_SQL = """SELECT *, CAST(timezone('UTC', "timestamp") AS DATE) AS kafka_date FROM topic_messages"""
+
+BRONZE_FRESHNESS_SQL = """
+SELECT topic, TIMESTAMPTZ '2024-05-01 00:00:00+00' AS as_of, max("timestamp") AS latest_timestamp,
+       (epoch_us(TIMESTAMPTZ '2024-05-01 00:00:00+00') - epoch_us(max("timestamp"))) / 1e6 AS lag_seconds
+FROM topic_messages GROUP BY topic
+"""
+
+LATEST_ROWS_SQL = """
+SELECT topic, "partition", "offset", "timestamp", "key", "value" FROM topic_messages
+WHERE topic = 'weather_prd_v1' ORDER BY "timestamp" DESC, "partition" ASC, "offset" DESC LIMIT 10
+"""
+
+BRONZE_DATE_RANGE_SQL = f"""
+SELECT * FROM ({_BRONZE_SQL}) WHERE kafka_date BETWEEN DATE '2024-03-10' AND DATE '2024-03-12'
+"""
+
+MESSAGE_DECODE_SQL = """
+WITH raw AS (SELECT *, TRY(decode("value")) AS txt FROM topic_messages WHERE topic = 'digits_prd_v1')
+SELECT "partition", "offset", "timestamp",
+       CASE WHEN json_valid(txt) AND json_type(txt) = 'OBJECT' THEN json_extract_string(txt, '$.data') END AS data
+FROM raw
+"""
+
+MESSAGE_HEADERS_SQL = """
+WITH h AS (
+  SELECT topic, "partition", "offset", UNNEST(range(len(headers))) AS header_pos, UNNEST(headers) AS e
+  FROM topic_messages WHERE headers IS NOT NULL AND len(headers) > 0
+)
+SELECT topic, "partition", "offset", CAST(header_pos AS INTEGER) AS header_pos,
+       e['key'] AS header_key, e['value'] AS header_value FROM h
+"""
+
+TOPIC_VOLUME_DAILY_SQL = f"""
+SELECT topic, kafka_date, count(*) AS "rows",
+       count(DISTINCT struct_pack(p := "partition", o := "offset")) AS distinct_records,
+       count(*) FILTER (WHERE "key" IS NULL) AS null_keys,
+       sum(coalesce(octet_length("value"), 0)) AS value_bytes
+FROM ({_BRONZE_SQL}) GROUP BY topic, kafka_date
+"""
+
+STATION_ACTIVITY_SQL = """
+WITH d AS (SELECT DISTINCT "key", "partition", "offset", "timestamp" FROM topic_messages
+           WHERE topic = 'weather_prd_v1' AND "key" IS NOT NULL)
+SELECT decode("key") AS station_key, count(*) AS records, min("timestamp") AS first_timestamp,
+       max("timestamp") AS last_timestamp, count(DISTINCT "partition") AS partitions
+FROM d GROUP BY "key"
+"""
+
+PARTITION_SKEW_SQL = """
+WITH p AS (SELECT topic, "partition", count(DISTINCT "offset") AS records FROM topic_messages GROUP BY ALL)
+SELECT topic, "partition", records, records / sum(records) OVER (PARTITION BY topic) AS share FROM p
+"""
+
+TOP_KEYS_SQL = """
+WITH c AS (SELECT topic, "key", count(DISTINCT struct_pack(p := "partition", o := "offset")) AS records
+           FROM topic_messages WHERE "key" IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY records DESC, "key" ASC) AS rank FROM c)
+SELECT topic, CAST(rank AS INTEGER) AS rank, "key", records FROM r WHERE rank <= 5
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies FROM topic_messages
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
+PRODUCER_RETRIES_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", "key", "value" FROM topic_messages),
+w AS (SELECT *, lag("offset") OVER p AS prev_offset, lag("key") OVER p AS prev_key,
+             lag("value") OVER p AS prev_value
+      FROM d WINDOW p AS (PARTITION BY topic, "partition" ORDER BY "offset"))
+SELECT topic, "partition", "offset", prev_offset AS previous_offset FROM w
+WHERE "key" IS NOT NULL AND "value" IS NOT NULL AND "key" = prev_key AND "value" = prev_value
+"""
+
+BAD_PAYLOAD_QUARANTINE_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", "value" FROM topic_messages
+           WHERE topic IN ('weather_prd_v1', 'weather_stg_v1')),
+t AS (SELECT *, TRY(decode("value")) AS txt FROM d),
+r AS (SELECT topic, "partition", "offset", "value",
+        CASE WHEN "value" IS NULL THEN 'null_value'
+             WHEN octet_length("value") = 0 THEN 'empty_value'
+             WHEN txt IS NULL THEN 'invalid_utf8'
+             WHEN NOT json_valid(txt) THEN 'invalid_json'
+             WHEN json_type(txt) <> 'OBJECT' OR coalesce(json_type(txt, '$.data'), '') <> 'OBJECT'
+               THEN 'no_data_object' END AS reason
+      FROM t)
+SELECT topic, "partition", "offset", reason, "value" FROM r WHERE reason IS NOT NULL
+"""

@@ -52,8 +52,8 @@ class Inputs:
         return refreshed_rows(self.control_rows(layer, control_file), layer, env)
 
     def silver_row(self, silver_table: str, env: str = DEFAULT_ENV) -> dict:
-        """The refreshed silver control row of a silver table (small: one row)."""
-        rows = (self.refreshed("silver", SILVER_CONTROL_FILE, env)
+        """The first silver control row of a silver table, {env} filled (one row)."""
+        rows = (self.templated("silver", SILVER_CONTROL_FILE, env)
                 .where(F.trim("silver_table") == F.lit(silver_table)).orderBy("line_no").limit(1).collect())
         if not rows:
             raise LookupError(f"no silver control row for {silver_table}")

@@ -67,3 +67,11 @@ def weather_scrape_messages(spark: SparkSession, data_dir: str, message_folder:
     messages.write.mode("overwrite").parquet(f"{folder}/messages")
     rejected.write.mode("overwrite").parquet(f"{folder}/rejected")
     return spark.read.parquet(f"{folder}/messages")
+
+
+# DuckDB statement of what latest_page_per_url returns, over the input tables as views.
+
+LATEST_PAGE_PER_URL_SQL = """
+SELECT url, page_id, fetched_at, status FROM (SELECT DISTINCT url, page_id, fetched_at, status FROM weather_pages)
+QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) = 1
+"""

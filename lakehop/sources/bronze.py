@@ -32,7 +32,8 @@ def bronze_batch(spark: SparkSession, path: str) -> DataFrame:
 
 def bronze_stream(spark: SparkSession, path: str, *, max_bytes_per_trigger: int | None = None,
                   max_files_per_trigger: int | None = None,
-                  starting_timestamp: dt.datetime | None = None) -> DataFrame:
+                  starting_timestamp: dt.datetime | None = None,
+                  options: dict[str, str] | None = None) -> DataFrame:
     """Newly appended bronze rows as a stream.
 
     With ``starting_timestamp`` only files committed at or after that time are read: the
@@ -40,6 +41,8 @@ def bronze_stream(spark: SparkSession, path: str, *, max_bytes_per_trigger: int
     commits are read and records committed earlier are skipped whatever their timestamp.
     """
     reader = spark.readStream.schema(BRONZE)
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
     if max_bytes_per_trigger is not None:
         reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     if max_files_per_trigger is not None:

@@ -266,3 +266,57 @@ def catalog_listing(spark: SparkSession, data_dir: str, env: str = DEFAULT_ENV)
     spark.sql(f"DROP TABLE IF EXISTS {scratch}")
     results.append((f"DROP TABLE {scratch}", scratch, str(spark.catalog.tableExists(scratch))))
     return spark.createDataFrame(results, "statement string, name string, detail string")
+
+
+# DuckDB statements of what the streaming jobs leave in their tables, over the input
+# tables as views. load_time, the write time, has no statement.
+
+BRONZE_SQL = """SELECT *, CAST(timezone('UTC', "timestamp") AS DATE) AS kafka_date FROM topic_messages"""
+TOPIC_TO_BRONZE_SQL = BRONZE_SQL
+WEATHER_BRONZE_SQL = f"SELECT * FROM ({BRONZE_SQL}) WHERE topic = 'weather_prd_v1'"
+
+_LINEAGE_SQL = """concat_ws('-', topic, "partition", "offset",
+         rtrim(rtrim(strftime(timezone('UTC', "timestamp"), '%Y-%m-%d %H:%M:%S.%f'), '0'), '.')) AS message_key,
+       current_timestamp AS load_time, topic AS kafka_topic, "partition" AS kafka_partition,
+       "offset" AS kafka_offset, "timestamp" AS kafka_timestamp,
+       CAST(timezone('UTC', "timestamp") AS DATE) AS kafka_date"""
+
+DIGITS_SILVER_SQL = f"""
+WITH raw AS (SELECT *, TRY(decode("value")) AS txt FROM topic_messages WHERE topic = 'digits_prd_v1'),
+p AS (SELECT *, CASE WHEN json_valid(txt) THEN json_extract_string(CASE WHEN json_valid(txt) THEN txt END, '$.data') END AS digit
+      FROM raw)
+SELECT {_LINEAGE_SQL}, digit FROM p WHERE digit IS NOT NULL
+"""
+
+FORECAST_SILVER_EXPLODE_SQL = f"""
+WITH raw AS (SELECT *, TRY(decode("value")) AS txt FROM topic_messages WHERE topic = 'forecast_prd_v1'),
+p AS (SELECT *, CASE WHEN json_valid(txt) AND json_type(txt, '$.data') = 'OBJECT' THEN txt END AS doc FROM raw),
+a AS (SELECT *, CASE WHEN json_type(doc, '$.data.days') = 'ARRAY' THEN doc END AS with_days FROM p),
+d AS (SELECT a.*, UNNEST(json_extract(with_days, '$.data.days[*]')) AS day FROM a WHERE with_days IS NOT NULL),
+h AS (SELECT d.*, CASE WHEN json_type(day, '$.hours') = 'ARRAY' THEN json_extract(day, '$.hours[*]') END AS hours FROM d),
+e AS (SELECT h.*, UNNEST(range(len(hours))) AS hour_pos, UNNEST(hours) AS hour FROM h WHERE len(hours) > 0)
+SELECT {_LINEAGE_SQL},
+       json_extract_string(doc, '$.data.location') AS location, json_extract_string(doc, '$.data.issued') AS issued,
+       json_extract_string(day, '$.day') AS day_name, json_extract_string(day, '$.high') AS high,
+       json_extract_string(day, '$.low') AS low, CAST(hour_pos AS INTEGER) AS hour_pos,
+       json_extract_string(hour, '$') AS hour_temp
+FROM e WHERE json_extract_string(hour, '$') IS NOT NULL
+"""
+
+ADHOC_WEATHER_STREAM_SQL = """
+WITH raw AS (SELECT *, TRY(decode("value")) AS txt FROM topic_messages WHERE topic = 'weather_prd_v1'),
+p AS (SELECT *, CASE WHEN json_valid(txt) THEN txt END AS doc FROM raw)
+SELECT json_extract_string(doc, '$.data.location') AS location, json_extract_string(doc, '$.data.time') AS time,
+       json_extract_string(doc, '$.data.info') AS info, json_extract_string(doc, '$.data.temperature') AS temperature,
+       json_extract_string(doc, '$.data.precipitation') AS precipitation,
+       json_extract_string(doc, '$.data.humidiy') AS humidity, json_extract_string(doc, '$.data.wind') AS wind,
+       topic AS kafka_topic, "partition" AS kafka_partition, "offset" AS kafka_offset, "timestamp" AS kafka_timestamp,
+       CAST(timezone('UTC', "timestamp") AS DATE) AS kafka_date, current_timestamp AS load_time
+FROM p
+"""
+
+TABLE_DETAIL_SQL = f"""
+SELECT topic AS table_name, ['kafka_date'] AS partition_columns, count(*) AS num_rows,
+       count(DISTINCT kafka_date) AS num_partitions
+FROM ({BRONZE_SQL}) GROUP BY topic
+"""

@@ -103,10 +103,12 @@ def reading_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # DuckDB statements of what the weather jobs return, over the input tables as views.
 
-#: Weather bronze rows mapped by the weather_v1 spec (lineage and the seven readings).
-WEATHER_SILVER_SQL = """
+def weather_silver_sql(source: str) -> str:
+    """Bronze rows of a source query mapped by the weather_v1 spec (lineage and the
+    seven readings)."""
+    return f"""
 WITH raw AS (
-  SELECT *, TRY(decode("value")) AS txt FROM topic_messages WHERE topic = 'weather_prd_v1'
+  SELECT *, TRY(decode("value")) AS txt FROM ({source})
 ), parsed AS (
   SELECT *, CASE WHEN json_valid(txt) AND json_type(txt, '$.data') = 'OBJECT' THEN txt END AS doc FROM raw
 )
@@ -126,6 +128,10 @@ FROM parsed
 """
 
 
+#: Weather bronze rows mapped by the weather_v1 spec.
+WEATHER_SILVER_SQL = weather_silver_sql("SELECT * FROM topic_messages WHERE topic = 'weather_prd_v1'")
+
+
 def _unit_int_sql(column: str, unit: str) -> str:
     stripped = f"replace({column}, '{unit}', '')"
     return (f"CASE WHEN regexp_full_match({stripped}, '\\s*[+-]?[0-9]+\\s*') "

@@ -213,3 +213,25 @@ def compaction_batches(commits: DataFrame, bronze_rows: DataFrame) -> DataFrame:
     return (batches.join(ctl.where("on"), "query_name")
             .where(F.pmod(F.col("batch_id"), F.col("n")) == 0)
             .select("query_name", "batch_id").distinct())
+
+
+def refresh_control_table(spark, layer: str, env: str, csv_path: str, table_path: str) -> DataFrame:
+    """Refresh a control table from one control CSV.
+
+    Reads the CSV (header row, every column a string, blank cells NULL), fills {env},
+    runs every uniqueness rule (and, for silver, the start-time check) before writing,
+    and only when all pass replaces the table and its schema at table_path. A failing
+    file raises ControlValidationError naming each broken rule and leaves the previous
+    table as it was. Returns the rows written.
+    """
+    from lakehop.sources import read_control_csv
+
+    columns, templated, _ = LAYERS[layer]
+    rows = fill_env(read_control_csv(spark, csv_path, columns), env, templated)
+    by = ("_file",)
+    found = refresh_violations(rows.withColumn("_file", F.lit(csv_path)), layer, by).collect()
+    if found:
+        broken = "; ".join(f"{r['rule']} = {r['key_value']!r} ({r['occurrences']} rows)" for r in found)
+        raise ControlValidationError(f"{csv_path} breaks control rules: {broken}")
+    rows.write.mode("overwrite").option("overwriteSchema", "true").parquet(table_path)
+    return spark.read.parquet(table_path)

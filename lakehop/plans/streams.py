@@ -7,6 +7,8 @@ checkpoint directory and returns what the streams wrote.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,9 +84,9 @@ def land(inputs: Inputs, lake: Lake, pipelines: list[BronzeSettings], trigger: s
                for s in pipelines]
     for ingest in ingests:
         spark.sql(bronze_ddl(ingest.settings.database, ingest.settings.table, ingest.path, ingest.settings.topic))
-        ingest.start()
-    for ingest in ingests:
-        ingest.drain()
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(lambda i: i.start(), ingests))
+        list(pool.map(lambda i: i.drain(), ingests))
     return ingests
 
 
@@ -186,12 +188,14 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Partition columns, rows, partitions, files and bytes of each landed bronze table."""
+    """Partition columns, rows, partitions, files and bytes of each bronze table the
+    topic ingest wrote rows to."""
     inputs = Inputs(spark, data_dir)
     lake = Lake(new_run_folder(spark, "table_detail"))
     out = None
     for ingest in land(inputs, lake, landing_pipelines(inputs)):
-        make_dirs(spark, ingest.path)
+        if not ingest.has_rows():
+            continue
         d = describe_table(bronze_batch(spark, ingest.path), ingest.settings.topic, ["kafka_date"])
         out = d if out is None else out.unionByName(d)
     return out
@@ -225,7 +229,8 @@ def run_selected_streams(spark: SparkSession, data_dir: str, group_id: str = "1"
 
 def create_layer_tables(spark: SparkSession, data_dir: str, env: str = DEFAULT_ENV) -> DataFrame:
     """Create databases bronze and silver and one bronze table per control row's
-    (database, table), idempotently; list the columns of the tables created."""
+    (database, table), idempotently; list the columns of the tables created, with
+    their 1-based position."""
     inputs = Inputs(spark, data_dir)
     lake = Lake(new_run_folder(spark, "create_layer_tables"))
     for db in ("bronze", "silver"):
@@ -241,7 +246,7 @@ def create_layer_tables(spark: SparkSession, data_dir: str, env: str = DEFAULT_E
             spark.sql(bronze_ddl(r["db"], r["t"], lake.table_path(r["db"], r["t"]), r["topic"]))
     listing = []
     for r in rows:
-        for i, c in enumerate(spark.catalog.listColumns(r["t"], r["db"])):
+        for i, c in enumerate(spark.catalog.listColumns(r["t"], r["db"]), start=1):
             listing.append((r["db"], r["t"], i, c.name, c.dataType, bool(c.isPartition)))
     schema = ("database_name string, table_name string, ordinal int, column_name string, "
               "data_type string, is_partition boolean")

@@ -39,9 +39,9 @@ def test_stream_on_odd_rows(spark, odd):
 
 def test_table_detail_counts(spark, sf001):
     detail = streams.table_detail(spark, sf001)
-    fixed = detail.select("table_name", "partition_columns", "num_rows", "num_partitions").where("num_rows > 0")
+    fixed = detail.select("table_name", "partition_columns", "num_rows", "num_partitions")
     assert_same(fixed, duck(sf001), streams.TABLE_DETAIL_SQL)
-    assert detail.where("num_rows > 0 and (num_files < 1 or size_bytes < 1)").count() == 0
+    assert detail.where("num_files < 1 or size_bytes < 1").count() == 0
 
 
 def test_second_drain_adds_nothing(spark, sf0001):

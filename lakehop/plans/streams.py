@@ -246,7 +246,7 @@ def create_layer_tables(spark: SparkSession, data_dir: str, env: str = DEFAULT_E
             spark.sql(bronze_ddl(r["db"], r["t"], lake.table_path(r["db"], r["t"]), r["topic"]))
     listing = []
     for r in rows:
-        for i, c in enumerate(spark.catalog.listColumns(r["t"], r["db"]), start=1):
+        for i, c in enumerate(spark.catalog.listColumns(f"`{r['db']}`.`{r['t']}`"), start=1):
             listing.append((r["db"], r["t"], i, c.name, c.dataType, bool(c.isPartition)))
     schema = ("database_name string, table_name string, ordinal int, column_name string, "
               "data_type string, is_partition boolean")

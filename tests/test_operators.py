@@ -220,6 +220,7 @@ def test_refresh_rules_per_file(spark):
 
 
 def test_refresh_control_table_from_csv(spark, tmp_path):
+    # made-up control files for the test
     header = ",".join(SILVER_CONTROL_COLUMNS)
     good = tmp_path / "silver_ok.csv"
     good.write_text(header + "\n" + "1,1,bronze,w_{env},silver,s1,/c/s1,/p/{env}.json,TRUE,,,,,2024-3-20,\n"

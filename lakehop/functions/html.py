@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import re
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 #: Leading or trailing white space, the no-break space U+00A0 included.
 _EDGE_SPACE = r"^[\s\u00A0]+|[\s\u00A0]+$"
@@ -43,8 +41,18 @@ def element_text(html: Column | str, element_id: str) -> Column:
     return F.when(match.isNotNull(), F.regexp_replace(decoded, _EDGE_SPACE, ""))
 
 
-@F.pandas_udf(StringType())
-def title_case(names: pd.Series) -> pd.Series:
+#: Marks a word boundary inserted after every non-letter; removed again after initcap.
+_BOUNDARY = "\u0001 "
+
+
+def title_case(name: Column | str) -> Column:
     """Trim a name, then upper-case each letter that starts it or follows a non-letter
-    and lower-case the rest ("orrin's ford" -> "Orrin'S Ford")."""
-    return names.str.strip().str.title()
+    and lower-case the rest ("orrin's ford" -> "Orrin'S Ford").
+
+    initcap starts words only after spaces, so a boundary mark and a space are put after
+    every non-letter, initcap runs, and the marks are taken out again.
+    """
+    c = F.col(name) if isinstance(name, str) else name
+    trimmed = F.regexp_replace(c, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+    marked = F.regexp_replace(F.lower(trimmed), r"(\P{L})", "$1" + _BOUNDARY)
+    return F.replace(F.initcap(marked), F.lit(_BOUNDARY), F.lit(""))

@@ -235,3 +235,17 @@ def refresh_control_table(spark, layer: str, env: str, csv_path: str, table_path
         raise ControlValidationError(f"{csv_path} breaks control rules: {broken}")
     rows.write.mode("overwrite").option("overwriteSchema", "true").parquet(table_path)
     return spark.read.parquet(table_path)
+
+
+def uniqueness_summary(df: DataFrame, rules, by: tuple[str, ...] = ("control_file",)) -> DataFrame:
+    """Per group of ``by`` and rule: rows, distinct key values (NULLs equal) and whether
+    the rule holds; every rule is checked in one aggregation."""
+    items = F.array(*[
+        F.struct(F.lit(",".join(rule)).alias("rule"),
+                 F.array(*[F.col(c).cast("string") for c in rule]).alias("vals"))
+        for rule in rules
+    ])
+    exploded = df.select(*by, F.explode(items).alias("item")).select(*by, "item.rule", "item.vals")
+    return (exploded.groupBy(*by, "rule")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("vals").alias("distinct_keys"))
+            .withColumn("passes", F.col("rows") == F.col("distinct_keys")))

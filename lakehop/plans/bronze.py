@@ -107,6 +107,15 @@ def bad_payload_quarantine(spark: SparkSession, data_dir: str, quarantine_path:
     return spark.read.parquet(path)
 
 
+def quarantine_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily count of distinct weather records that cannot be parsed, per topic and
+    reason, to watch producer health over time."""
+    bad = quality.with_problem(offsets.distinct_records(
+        Inputs(spark, data_dir).bronze(WEATHER_TOPIC, WEATHER_STAGING_TOPIC)))
+    return (bad.where(F.col("reason").isNotNull())
+            .groupBy("topic", "kafka_date", "reason").agg(F.count(F.lit(1)).alias("records")))
+
+
 # DuckDB statements of what the bronze jobs return, over the input tables as views.
 
 _BRONZE_SQL = """SELECT *, CAST(timezone('UTC', "timestamp") AS DATE) AS kafka_date FROM topic_messages"""
@@ -184,6 +193,21 @@ SELECT topic, "partition", "offset", prev_offset AS previous_offset FROM w
 WHERE "key" IS NOT NULL AND "value" IS NOT NULL AND "key" = prev_key AND "value" = prev_value
 """
 
+QUARANTINE_DAILY_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", "value" FROM topic_messages
+           WHERE topic IN ('weather_prd_v1', 'weather_stg_v1')),
+t AS (SELECT *, TRY(decode("value")) AS txt FROM d),
+r AS (SELECT topic, CAST(timezone('UTC', "timestamp") AS DATE) AS kafka_date,
+        CASE WHEN "value" IS NULL THEN 'null_value'
+             WHEN octet_length("value") = 0 THEN 'empty_value'
+             WHEN txt IS NULL THEN 'invalid_utf8'
+             WHEN NOT json_valid(txt) THEN 'invalid_json'
+             WHEN json_type(txt) <> 'OBJECT' OR coalesce(json_type(txt, '$.data'), '') <> 'OBJECT'
+               THEN 'no_data_object' END AS reason
+      FROM t)
+SELECT topic, kafka_date, reason, count(*) AS records FROM r WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
 BAD_PAYLOAD_QUARANTINE_SQL = """
 WITH d AS (SELECT DISTINCT topic, "partition", "offset", "value" FROM topic_messages
            WHERE topic IN ('weather_prd_v1', 'weather_stg_v1')),

@@ -84,9 +84,14 @@ def land(inputs: Inputs, lake: Lake, pipelines: list[BronzeSettings], trigger: s
                for s in pipelines]
     for ingest in ingests:
         spark.sql(bronze_ddl(ingest.settings.database, ingest.settings.table, ingest.path, ingest.settings.topic))
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        list(pool.map(lambda i: i.start(), ingests))
-        list(pool.map(lambda i: i.drain(), ingests))
+    try:
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            list(pool.map(lambda i: i.start(), ingests))
+            list(pool.map(lambda i: i.drain(), ingests))
+    except Exception:
+        for ingest in ingests:
+            ingest.stop()
+        raise
     return ingests
 
 
@@ -201,6 +206,19 @@ def table_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def table_roundtrip(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Overwrite a catalog table with every bronze row in the given format (parquet, or
+    delta where its connector is installed) and read it back by name."""
+    inputs = Inputs(spark, data_dir)
+    lake = Lake(new_run_folder(spark, "table_roundtrip"))
+    create_database(spark, "bronze", f"{lake.root}/bronze.db")
+    name = "bronze.topic_messages_roundtrip"
+    (inputs.bronze().hint("rebalance", "kafka_date").write.format(fmt).mode("overwrite")
+     .partitionBy("kafka_date").option("path", lake.table_path("bronze", "topic_messages_roundtrip"))
+     .saveAsTable(name))
+    return spark.table(name).select(*BRONZE_COLUMNS)
+
+
 def interval_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather ingest run as timed micro-batches (the control row's interval,
     120 seconds by default) until caught up, then stopped; returns what it landed."""

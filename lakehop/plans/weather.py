@@ -51,9 +51,11 @@ def weather_silver_backfill(spark: SparkSession, data_dir: str, target: str | No
     inputs = Inputs(spark, data_dir)
     st = silver_settings(inputs, WEATHER_SILVER_TABLE)
     path = target or f"{new_run_folder(spark, 'weather_silver_backfill')}/{st.database}/{st.table}"
-    writer = silver_rows(inputs).write.mode("overwrite")
-    if st.partition_cols:
-        writer = writer.partitionBy(*st.partition_cols)
+    rows = silver_rows(inputs)
+    parts = [c for c in st.partition_cols if c in rows.columns]
+    writer = (rows.hint("rebalance", *parts) if parts else rows).write.mode("overwrite")
+    if parts:
+        writer = writer.partitionBy(*parts)
     writer.parquet(path)
     return spark.read.parquet(path).select(*WEATHER_SILVER_COLUMNS)
 

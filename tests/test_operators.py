@@ -279,8 +279,11 @@ def test_html_fields(spark):
 
 
 def test_title_case(spark):
-    df = spark.createDataFrame([("  orrin's ford ",), ("PORT ELSBETH",), (None,)], "c string")
-    assert [r[0] for r in df.select(title_case("c")).collect()] == ["Orrin'S Ford", "Port Elsbeth", None]
+    names = ["  orrin's ford ", "PORT ELSBETH", "saint-aubrac", "Co\u0308llnitz", "\u00f6stravik",
+             "1st avenue", "el pozo  alto", "o'neil\u00a0", "\tx"]
+    df = spark.createDataFrame([(n,) for n in names] + [(None,)], "c string")
+    got = [r[0] for r in df.select(title_case("c")).collect()]
+    assert got == [n.strip().title() for n in names] + [None]
 
 
 def test_silver_transform_batch_and_stream_agree(spark, tmp_path):

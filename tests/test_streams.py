@@ -23,6 +23,7 @@ CASES = [
     (streams.adhoc_weather_stream, streams.ADHOC_WEATHER_STREAM_SQL, ("load_time",)),
     (streams.bronze_compaction, streams.WEATHER_BRONZE_SQL, ()),
     (streams.interval_trigger, streams.WEATHER_BRONZE_SQL, ()),
+    (streams.table_roundtrip, streams.TOPIC_TO_BRONZE_SQL, ()),
 ]
 
 

@@ -21,7 +21,7 @@ from lakehop.sources import TopicSource, bronze_batch, table_path
 from lakehop.streaming.bronze import BronzeIngest
 from lakehop.streaming.runner import run_selected, silver_stream
 from lakehop.streaming.settings import BronzeSettings, SilverSettings, parse_trigger, trigger_options
-from lakehop.tables import Lake, VersionedTable, bronze_ddl, compact_bronze, create_database, make_dirs
+from lakehop.tables import Lake, bronze_ddl, compact_bronze, create_database, make_dirs
 from lakehop.tables import table_detail as describe_table
 
 LANDING_ENVS = ("prd", "stg")

@@ -299,3 +299,45 @@ def test_silver_transform_batch_and_stream_agree(spark, tmp_path):
     q = stream.writeStream.format("memory").queryName("agree").trigger(availableNow=True).start()
     q.awaitTermination()
     assert sorted(tuple(r) for r in spark.table("agree").collect()) == batch
+
+
+def test_topic_folder_by_topic(spark, tmp_path):
+    from lakehop.schemas import ENVELOPE
+    from lakehop.sources import TopicSource
+
+    rows = [(b"k", t, 0, o, dt.datetime(2024, 3, 1, tzinfo=UTC), 0, b"{}", []) for t in ("a", "b") for o in range(3)]
+    df = spark.createDataFrame(rows, ENVELOPE)
+    folder = str(tmp_path / "topics")
+    df.write.partitionBy("topic").parquet(folder)
+    source = TopicSource("files", folder, by_topic=True)
+    got = source.read_batch(spark, "b")
+    assert got.columns == df.columns and {r.topic for r in got.collect()} == {"b"} and got.count() == 3
+    q = (source.read_stream(spark, "a").writeStream.format("memory").queryName("by_topic")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert spark.table("by_topic").count() == 3
+
+
+def test_upsert_ignores_batch_boundaries_with_one_unique_sequence(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as hs
+
+    @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(hs.lists(hs.tuples(hs.integers(0, 4), hs.integers(0, 10_000)), min_size=1, max_size=30,
+                    unique_by=lambda r: r[1]),
+           hs.integers(1, 4))
+    def check(rows, parts):
+        schema = "k int, s int"
+        target = spark.createDataFrame([(0, -1)], schema)
+        seq = (("s", False),)
+        once = merge.upsert(target, spark.createDataFrame(rows, schema), ["k"], seq)
+        state = target
+        for i in range(parts):
+            chunk = rows[i::parts]
+            if chunk:
+                state = spark.createDataFrame(
+                    [tuple(r) for r in merge.upsert(state, spark.createDataFrame(chunk, schema), ["k"], seq).collect()],
+                    schema)
+        assert sorted(map(tuple, once.collect())) == sorted(map(tuple, state.collect()))
+
+    check()

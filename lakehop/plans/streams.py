@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lakehop.functions import is_utf8
 from lakehop.plans.inputs import BRONZE_CONTROL_FILE, DEFAULT_ENV, SILVER_CONTROL_FILE, Inputs
 from lakehop.plans.weather import WEATHER_SILVER_TABLE, WEATHER_TOPIC
-from lakehop.schemas import BRONZE_COLUMNS, WEATHER_SILVER_COLUMNS
+from lakehop.schemas import BRONZE, BRONZE_COLUMNS, WEATHER_SILVER_COLUMNS
 from lakehop.session import new_run_folder
 from lakehop.sources import TopicSource, bronze_batch, table_path
 from lakehop.streaming.bronze import BronzeIngest
@@ -188,8 +188,8 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     lake = Lake(new_run_folder(spark, "bronze_compaction"))
     ingest = land(inputs, lake, landing_pipelines(inputs, (WEATHER_TOPIC,)))[0]
-    version = compact_bronze(spark, ingest.path, ingest.serving)
-    return ingest.serving.read(version).select(*BRONZE_COLUMNS)
+    compact_bronze(spark, ingest.path, ingest.serving)
+    return ingest.serving.read(BRONZE, BRONZE_COLUMNS)
 
 
 def table_detail(spark: SparkSession, data_dir: str) -> DataFrame:

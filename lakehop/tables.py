@@ -135,15 +135,98 @@ class VersionedTable:
         return True
 
 
-def compact_bronze(spark: SparkSession, source_path: str, serving: VersionedTable) -> int:
-    """Rewrite a bronze table's files into fewer, larger ones per date, as a new
-    version of its serving copy; the appended folder a stream reads is left untouched,
-    so downstream streams never see a row twice and readers keep the previous version
-    until the new one is committed. Returns the new version id."""
-    version = (serving.current() or 0) + 1
-    rows = spark.read.schema(BRONZE).parquet(source_path)
-    serving.commit(rows, version, partition_by=(BRONZE_PARTITION,))
-    return version
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, jpath, _ = _hadoop(spark, path)
+    out = fs.create(jpath, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """A small marker file's text, read on the driver; None when it is missing."""
+    fs, jpath, jvm = _hadoop(spark, path)
+    if not fs.exists(jpath):
+        return None
+    stream = fs.open(jpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+class ServingCopy:
+    """A compacted copy of an append-only, partitioned table, maintained one partition
+    at a time.
+
+    Each compaction run writes the partitions that received files since the previous
+    run into a new folder ``version=N`` (rebalanced, so few large files per partition);
+    a partition is read from the newest committed version that holds it. The appended
+    table a stream reads or a sink owns is never rewritten, readers keep the previous
+    version of a partition until the new one is committed, and the work of a run grows
+    with what arrived since the last one, not with the table.
+    """
+
+    _THROUGH = "_compacted_through_ms"
+
+    def __init__(self, spark: SparkSession, root: str, partition_col: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.partition_col = partition_col
+        self.versions = VersionedTable(spark, self.root)
+
+    def partitions(self) -> dict[str, str]:
+        """Partition folder name -> folder of its newest committed copy."""
+        newest = {}
+        for version in self.versions.versions():
+            for child, is_dir, _ in list_children(self.spark, self.versions.path(version)):
+                name = child.rstrip("/").rsplit("/", 1)[1]
+                if is_dir and name.startswith(f"{self.partition_col}="):
+                    newest[name] = child
+        return newest
+
+    def read(self, schema, columns: list[str]) -> DataFrame | None:
+        paths = sorted(self.partitions().values())
+        if not paths:
+            return None
+        return (self.spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
+                .select(*columns))
+
+    def compacted_through(self) -> int:
+        latest = self.versions.current()
+        text = None if latest is None else read_text(self.spark, f"{self.versions.path(latest)}/{self._THROUGH}")
+        return int(text) if text else -1
+
+    def compact(self, source_path: str, schema) -> int | None:
+        """Rewrite the partitions of source_path that received files since the last run;
+        returns the new version id, or None when nothing arrived.
+
+        Changed partitions are found from file modification times in a listing of the
+        partition folders; their rows are read through the table's own file index (the
+        sink's log for a stream-written table), so only committed files are copied."""
+        since, through, touched = self.compacted_through(), -1, []
+        for child, is_dir, _ in list_children(self.spark, source_path):
+            name = child.rstrip("/").rsplit("/", 1)[1]
+            if not (is_dir and name.startswith(f"{self.partition_col}=")):
+                continue
+            times = [m for p, d, m in list_children(self.spark, child)
+                     if not d and not p.rsplit("/", 1)[1].startswith((".", "_"))]
+            if times:
+                through = max(through, max(times))
+                if max(times) > since:
+                    touched.append(name.split("=", 1)[1])
+        if not touched:
+            return None
+        version = (self.versions.current() or 0) + 1
+        rows = (self.spark.read.schema(schema).parquet(source_path)
+                .where(F.col(self.partition_col).cast("string").isin(touched)))
+        self.versions.commit(rows, version, partition_by=(self.partition_col,))
+        write_text(self.spark, f"{self.versions.path(version)}/{self._THROUGH}", str(through))
+        return version
+
+
+def compact_bronze(spark: SparkSession, source_path: str, serving: ServingCopy) -> int | None:
+    """Compact the date partitions of a bronze table that changed since the last run."""
+    return serving.compact(source_path, BRONZE)
 
 
 def table_detail(df: DataFrame, name: str, partition_columns: list[str]) -> DataFrame:

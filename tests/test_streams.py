@@ -59,11 +59,13 @@ def test_compaction_keeps_rows_and_never_adds_files(spark, sf0001):
     lake = Lake(new_run_folder(spark, "compaction"))
     pipes = streams.landing_pipelines(inputs, (weather.WEATHER_TOPIC,))
     ingest = streams.land(inputs, lake, pipes, max_files_per_trigger=None)[0]
+    from lakehop.schemas import BRONZE, BRONZE_COLUMNS
     from lakehop.tables import compact_bronze
 
-    version = compact_bronze(spark, ingest.path, ingest.serving)
+    compact_bronze(spark, ingest.path, ingest.serving)
+    version = ingest.serving.versions.current()
     before = streams.landed(spark, [ingest])
-    after = ingest.serving.read(version)
+    after = ingest.serving.read(BRONZE, BRONZE_COLUMNS)
     assert (Counter(norm(tuple(r)) for r in before.collect())
             == Counter(norm(tuple(r)) for r in after.select(*before.columns).collect()))
 
@@ -75,9 +77,10 @@ def test_compaction_keeps_rows_and_never_adds_files(spark, sf0001):
                     1 for p, d, _ in list_children(spark, child) if not d and p.endswith(".parquet"))
         return counts
 
-    old, new = files_per_date(ingest.path), files_per_date(ingest.serving.path(version))
+    old, new = files_per_date(ingest.path), files_per_date(ingest.serving.versions.path(version))
     assert set(old) == set(new)
     assert all(new[d] <= old[d] for d in old)
+    assert compact_bronze(spark, ingest.path, ingest.serving) is None
 
 
 def test_selection_without_match_fails(spark, sf0001):
@@ -108,3 +111,33 @@ def test_create_layer_tables_is_idempotent(spark, sf0001):
                                             "timestampType", "value", "headers", "kafka_date"]
     comment = spark.sql("DESCRIBE TABLE EXTENDED bronze.weather_prd_v1").where(F.col("col_name") == "Comment")
     assert "weather_prd_v1" in comment.collect()[0]["data_type"]
+
+
+def test_compaction_rewrites_only_changed_dates(spark, sf0001):
+    from lakehop.functions import kafka_date
+    from lakehop.schemas import BRONZE, BRONZE_COLUMNS, ENVELOPE_COLUMNS
+    from lakehop.sources import TopicSource
+    from lakehop.streaming.bronze import BronzeIngest
+    from lakehop.tables import compact_bronze
+
+    inputs = Inputs(spark, sf0001)
+    folder = new_run_folder(spark, "incremental_compaction")
+    records = inputs.records(weather.WEATHER_TOPIC).withColumn("d", kafka_date("timestamp"))
+    last_day = records.agg(F.max("d")).first()[0]
+    records.where(F.col("d") < last_day).select(*ENVELOPE_COLUMNS).write.parquet(f"{folder}/topic/a")
+    settings = streams.landing_pipelines(inputs, (weather.WEATHER_TOPIC,))[0]
+    source = TopicSource("files", f"{folder}/topic/*")
+    lake = Lake(folder)
+    first = BronzeIngest(spark, settings, source, lake, "availableNow")
+    first.drain()
+    assert first.compacted_at == [1]
+    records.where(F.col("d") == last_day).select(*ENVELOPE_COLUMNS).write.parquet(f"{folder}/topic/b")
+    second = BronzeIngest(spark, settings, source, lake, "availableNow")
+    second.drain()
+    version = compact_bronze(spark, second.path, second.serving)
+    assert version == 2
+    dates = [c.rsplit("=", 1)[1] for c, d, _ in list_children(spark, second.serving.versions.path(2))
+             if d and "kafka_date=" in c]
+    assert dates == [str(last_day)]
+    after = second.serving.read(BRONZE, BRONZE_COLUMNS)
+    assert after.count() == inputs.records(weather.WEATHER_TOPIC).count()

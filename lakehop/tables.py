@@ -263,3 +263,76 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, jpath, _ = _hadoop(spark, path)
     fs.mkdirs(jpath)
+
+
+class KeyBucketedTable:
+    """A current-state table stored by hash bucket of its key, in versions.
+
+    Version n (a micro-batch id) holds only the buckets that batch touched; a bucket is
+    read from the newest committed version holding it, looking no further back than the
+    newest full version. Every ``full_every`` batches a full version rewrites all buckets,
+    which bounds how many versions a reader lists and compacts the table. So a batch
+    rewrites the buckets of the keys it carries, not the whole table, and a retried
+    batch id that is already committed is skipped.
+    """
+
+    BUCKET = "_bucket"
+    _FULL = "_FULL"
+    _NAME = re.compile(r"version=(-?\d+)$")
+
+    def __init__(self, spark: SparkSession, root: str, keys, buckets: int = 64):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+        self.buckets = buckets
+
+    def bucket_of(self) -> "F.Column":
+        return F.pmod(F.xxhash64(*[F.col(f"`{k}`") for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def path(self, version: int) -> str:
+        return f"{self.root}/version={version}"
+
+    def has(self, version: int) -> bool:
+        return path_exists(self.spark, f"{self.path(version)}/_SUCCESS")
+
+    def _committed(self) -> list[tuple[int, bool]]:
+        found = []
+        for child, is_dir, _ in list_children(self.spark, self.root):
+            m = self._NAME.search(child.rstrip("/"))
+            if is_dir and m and path_exists(self.spark, f"{child}/_SUCCESS"):
+                found.append((int(m.group(1)), path_exists(self.spark, f"{child}/{self._FULL}")))
+        return sorted(found)
+
+    def layout(self) -> dict[int, str]:
+        """Bucket -> folder of its newest copy."""
+        committed = self._committed()
+        fulls = [v for v, full in committed if full]
+        start = fulls[-1] if fulls else None
+        newest: dict[int, str] = {}
+        for version, _ in committed:
+            if start is not None and version < start:
+                continue
+            for child, is_dir, _ in list_children(self.spark, self.path(version)):
+                name = child.rstrip("/").rsplit("/", 1)[1]
+                if is_dir and name.startswith(f"{self.BUCKET}="):
+                    newest[int(name.split("=", 1)[1])] = child
+        return newest
+
+    def read(self, buckets=None, session: SparkSession | None = None) -> DataFrame | None:
+        """The rows of some buckets (all by default) as they stand."""
+        layout = self.layout()
+        paths = sorted(p for b, p in layout.items() if buckets is None or b in buckets)
+        if not paths:
+            return None
+        df = (session or self.spark).read.option("basePath", self.root).parquet(*paths)
+        return df.drop("version", self.BUCKET)
+
+    def commit(self, df: DataFrame, version: int, full: bool = False) -> bool:
+        """Write the rows of the buckets df covers as version; False if already there."""
+        if self.has(version):
+            return False
+        (df.withColumn(self.BUCKET, self.bucket_of()).repartition(self.BUCKET)
+         .write.mode("overwrite").partitionBy(self.BUCKET).parquet(self.path(version)))
+        if full:
+            write_text(self.spark, f"{self.path(version)}/{self._FULL}", "full")
+        return True

@@ -117,7 +117,7 @@ def land_for_silver(inputs: Inputs, lake: Lake, settings: SilverSettings, env: s
     rows = [r.asDict() for r in inputs.templated("bronze", BRONZE_CONTROL_FILE, env)
             .where(F.trim("bronze_table") == F.lit(settings.bronze_table)).orderBy("line_no").collect()]
     topics = tuple({(r.get("kafka_topic") or "").strip() for r in rows} - {""})
-    pipelines = [p for p in landing_pipelines(inputs, topics, (env,))]
+    pipelines = landing_pipelines(inputs, topics, (env,))
     land(inputs, lake, pipelines)
     return [{"kafka_topic": p.topic, "region": p.region, "bronze_table": p.table,
              "bronze_database": p.database} for p in pipelines]

@@ -280,7 +280,7 @@ class KeyBucketedTable:
     _FULL = "_FULL"
     _NAME = re.compile(r"version=(-?\d+)$")
 
-    def __init__(self, spark: SparkSession, root: str, keys, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, keys, buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)

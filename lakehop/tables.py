@@ -285,6 +285,7 @@ class KeyBucketedTable:
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.buckets = buckets
+        self._known: dict[int, tuple[bool, dict[int, str]]] = {}
 
     def bucket_of(self) -> "F.Column":
         return F.pmod(F.xxhash64(*[F.col(f"`{k}`") for k in self.keys]), F.lit(self.buckets)).cast("int")
@@ -295,27 +296,37 @@ class KeyBucketedTable:
     def has(self, version: int) -> bool:
         return path_exists(self.spark, f"{self.path(version)}/_SUCCESS")
 
-    def _committed(self) -> list[tuple[int, bool]]:
-        found = []
+    def _versions(self) -> dict[int, tuple[bool, dict[int, str]]]:
+        """Committed versions: version -> (is_full, bucket -> folder). A committed version
+        never changes, so each is listed once and remembered."""
         for child, is_dir, _ in list_children(self.spark, self.root):
             m = self._NAME.search(child.rstrip("/"))
-            if is_dir and m and path_exists(self.spark, f"{child}/_SUCCESS"):
-                found.append((int(m.group(1)), path_exists(self.spark, f"{child}/{self._FULL}")))
-        return sorted(found)
+            if not (is_dir and m) or int(m.group(1)) in self._known:
+                continue
+            entries = list_children(self.spark, child)
+            names = {e[0].rstrip("/").rsplit("/", 1)[1]: e for e in entries}
+            if "_SUCCESS" not in names:
+                continue
+            buckets = {int(n.split("=", 1)[1]): e[0] for n, e in names.items()
+                       if e[1] and n.startswith(f"{self.BUCKET}=")}
+            version = int(m.group(1))
+            self._known[version] = (path_exists(self.spark, self._full_marker(version)), buckets)
+        return self._known
+
+    def _full_marker(self, version: int) -> str:
+        """Marks a full version; written before its data, so a version is full exactly
+        when it is committed and its marker exists."""
+        return f"{self.root}/{self._FULL}/{version}"
 
     def layout(self) -> dict[int, str]:
         """Bucket -> folder of its newest copy."""
-        committed = self._committed()
-        fulls = [v for v, full in committed if full]
-        start = fulls[-1] if fulls else None
+        versions = self._versions()
+        fulls = [v for v, (full, _) in versions.items() if full]
+        start = max(fulls) if fulls else None
         newest: dict[int, str] = {}
-        for version, _ in committed:
-            if start is not None and version < start:
-                continue
-            for child, is_dir, _ in list_children(self.spark, self.path(version)):
-                name = child.rstrip("/").rsplit("/", 1)[1]
-                if is_dir and name.startswith(f"{self.BUCKET}="):
-                    newest[int(name.split("=", 1)[1])] = child
+        for version in sorted(versions):
+            if start is None or version >= start:
+                newest.update(versions[version][1])
         return newest
 
     def read(self, buckets=None, session: SparkSession | None = None) -> DataFrame | None:
@@ -331,8 +342,9 @@ class KeyBucketedTable:
         """Write the rows of the buckets df covers as version; False if already there."""
         if self.has(version):
             return False
+        if full:
+            write_text(self.spark, self._full_marker(version), "full")
         (df.withColumn(self.BUCKET, self.bucket_of()).repartition(self.BUCKET)
          .write.mode("overwrite").partitionBy(self.BUCKET).parquet(self.path(version)))
-        if full:
-            write_text(self.spark, f"{self.path(version)}/{self._FULL}", "full")
+        self._known.pop(version, None)
         return True

@@ -141,3 +141,20 @@ def test_compaction_rewrites_only_changed_dates(spark, sf0001):
     assert dates == [str(last_day)]
     after = second.serving.read(BRONZE, BRONZE_COLUMNS)
     assert after.count() == inputs.records(weather.WEATHER_TOPIC).count()
+
+
+def test_silver_restart_adds_no_duplicates(spark, sf0001):
+    from lakehop.streaming.runner import silver_stream
+    from lakehop.streaming.settings import SilverSettings
+
+    inputs = Inputs(spark, sf0001)
+    lake = Lake(new_run_folder(spark, "silver_restart"))
+    settings = SilverSettings.from_row(inputs.silver_row(weather.WEATHER_SILVER_TABLE))
+    bronze_rows = streams.land_for_silver(inputs, lake, settings)
+    first = silver_stream(spark, lake, settings, inputs.specs(), bronze_rows, trigger="availableNow")
+    first.drain()
+    n = first.read().count()
+    again = silver_stream(spark, lake, settings, inputs.specs(), bronze_rows, trigger="availableNow")
+    again.drain()
+    assert again.read().count() == n == inputs.records(weather.WEATHER_TOPIC).count()
+    assert first.compacted_at == [1] and again.compacted_at == []

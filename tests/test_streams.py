@@ -158,3 +158,34 @@ def test_silver_restart_adds_no_duplicates(spark, sf0001):
     again.drain()
     assert again.read().count() == n == inputs.records(weather.WEATHER_TOPIC).count()
     assert first.compacted_at == [1] and again.compacted_at == []
+
+
+@pytest.mark.parametrize("keys,within,extra", [
+    (("k",), False, set()),
+    (("k", "ts"), False, {("a", 22)}),
+    (("k",), True, {("a", 22)}),
+])
+def test_dedup_and_late_rows(spark, tmp_path, keys, within, extra):
+    import datetime as dt
+
+    from lakehop.operators.spec import TransformSpec
+    from lakehop.operators.transform import envelope_steps
+    from lakehop.streaming.silver import dropped_by_watermark
+
+    # made-up arrivals for the test: (key, day of January 2024), one file per batch
+    batches = [[("a", 10)], [("b", 20)], [("c", 21)], [("late", 1), ("a", 22)], [("d", 23)]]
+    spec = TransformSpec(stream_dedup=keys, watermark_col="ts")
+    source = str(tmp_path / "in")
+    dropped = 0
+    for rows in batches:
+        data = [(k, dt.datetime(2024, 1, day)) for k, day in rows]
+        spark.createDataFrame(data, "k string, ts timestamp").coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema("k string, ts timestamp").option("maxFilesPerTrigger", 1).parquet(source)
+        query = (envelope_steps(stream, spec, dedup_within_watermark=within).writeStream
+                 .format("parquet").option("path", str(tmp_path / "sink"))
+                 .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start())
+        query.awaitTermination()
+        dropped += dropped_by_watermark(query)
+    got = {(r.k, r.ts.day) for r in spark.read.parquet(str(tmp_path / "sink")).collect()}
+    assert got == {("a", 10), ("b", 20), ("c", 21), ("d", 23)} | extra
+    assert dropped == 1

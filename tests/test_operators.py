@@ -193,6 +193,7 @@ def _control_rows(spark, rows, columns):
 
 
 def test_refresh_rules_per_file(spark):
+    # made-up control rows for the test
     rows = [
         ("ok.csv", 2, {"pipeline_id": "1", "kafka_topic": "w_{env}", "region": "emea", "bronze_table": "w_{env}",
                        "bronze_checkpoint": "/c/{env}/emea"}),

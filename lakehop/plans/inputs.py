@@ -64,3 +64,14 @@ class Inputs:
 
     def schema(self, path: str):
         return parse_schema(self.spark, self.specs().require(path))
+
+    def spec_and_schema(self, spec_path: str, schema_path: str | None):
+        """A transformation spec and, when a path is given, its payload schema, fetched
+        in one lookup."""
+        bodies = self.specs().read_many([spec_path, schema_path])
+        if spec_path not in bodies:
+            raise FileNotFoundError(f"spec file not found: {spec_path}")
+        if schema_path is not None and schema_path not in bodies:
+            raise FileNotFoundError(f"spec file not found: {schema_path}")
+        spec = TransformSpec.parse(bodies[spec_path])
+        return spec, (parse_schema(self.spark, bodies[schema_path]) if schema_path else None)

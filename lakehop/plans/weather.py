@@ -39,8 +39,7 @@ def silver_rows(inputs: Inputs, silver_table: str = WEATHER_SILVER_TABLE,
     """Silver rows of a pipeline computed from bronze in batch, with the same
     transformation code as its stream."""
     st = silver_settings(inputs, silver_table, env)
-    spec = inputs.spec(st.spec_path)
-    schema = inputs.schema(st.schema_path) if st.use_schema else None
+    spec, schema = inputs.spec_and_schema(st.spec_path, st.schema_path if st.use_schema else None)
     topic = bronze_topic(inputs, st.bronze_table, env)
     return silver_transform(inputs.bronze(topic), spec, schema)
 

@@ -32,6 +32,16 @@ class SpecStore:
             return None
         return rows[0][0] if rows else None
 
+    def read_many(self, paths) -> dict[str, str]:
+        """Bodies of several spec files in one lookup; missing files are left out."""
+        wanted = sorted({p for p in paths if p})
+        if not wanted:
+            return {}
+        if self._table is not None:
+            rows = self._table.where(F.col("path").isin(wanted)).select("path", "body").collect()
+            return {r["path"]: r["body"] for r in rows}
+        return {p: body for p in wanted if (body := self.read(p)) is not None}
+
     def require(self, path: str) -> str:
         body = self.read(path)
         if body is None:

@@ -6,7 +6,7 @@ import shutil
 import tempfile
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakehop.session import new_run_folder
@@ -45,13 +45,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_within(df: DataFrame, row_bytes: int, limit: int = BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_within(df: DataFrame, row_bytes: int | Column, limit: int = BROADCAST_BYTES) -> DataFrame:
     """A saved frame, marked for broadcast if its rows take at most limit bytes.
 
-    Beyond the limit the frame is returned as it is, and Spark joins by a shuffle.
+    row_bytes is what a row takes, or a column that says it. Beyond the limit the frame is
+    returned as it is, and Spark joins by a shuffle.
     """
-    rows = df.limit(limit // row_bytes + 1).count()
-    return F.broadcast(df) if rows * row_bytes <= limit else df
+    size = F.lit(row_bytes) if isinstance(row_bytes, int) else row_bytes
+    return F.broadcast(df) if (df.agg(F.sum(size)).first()[0] or 0) <= limit else df
 
 
 def text_column(df: DataFrame, text: str):

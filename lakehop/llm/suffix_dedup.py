@@ -26,7 +26,7 @@ LENGTH, GRAM = 100, 28
 #: Bytes that multikey quicksort looks at before blind tries take over.
 SHALLOW = 24
 #: Text for each task, and bits of the table of repeated grams. A full table only lets more text through.
-TASK_BYTES, TABLE_BITS = 24 << 20, 1 << 28
+TASK_BYTES, TABLE_BITS = 16 << 20, 1 << 28
 
 
 def suffix_order(text: np.ndarray, at: np.ndarray, group: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -204,7 +204,7 @@ def _unpacked(parts: pa.ChunkedArray, sizes: list[int], kind: type) -> np.ndarra
                                   for p, n in zip(parts.to_pylist(), sizes)), kind)
 
 
-SENT = "task long, n long, n_bytes long, row binary, start binary, count binary, key binary, body binary"
+SENT = "task long, n long, n_bytes long, row binary, start binary, count binary, key binary, hash binary, body binary"
 
 
 def send_segments(bits: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,7 +241,7 @@ def send_segments(bits: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterat
             ends = np.cumsum(n)
             places = np.repeat(offset[with_bytes] - ends + n, n) + np.arange(ends[-1] if len(ends) else 0)
             out.append({"task": task, "n": len(at), "n_bytes": len(places), "row": _packed(row[at]), "start": _packed(start[at]),
-                        "count": _packed(count[at]), "key": _packed(key[at].astype(np.uint32)), "body": _packed(data[places])})
+                        "count": _packed(count[at]), "key": _packed(key[at].astype(np.uint32)), "hash": _packed(body[at]), "body": _packed(data[places])})
         yield pa.RecordBatch.from_pylist(out)
 
 
@@ -249,15 +249,14 @@ def find_repeats(table: pa.Table) -> pa.Table:
     """The places of a task's segments whose strings occur earlier: row, start, and end in bytes."""
     n = table["n"].to_pylist()
     row, start, count = (_unpacked(table[c], n, np.int64) for c in ("row", "start", "count"))
-    key = _unpacked(table["key"], n, np.uint32)
+    key, body = _unpacked(table["key"], n, np.uint32), _unpacked(table["hash"], n, np.uint64)
     text = _unpacked(table["body"], table["n_bytes"].to_pylist(), np.uint8)
     known = count < 0
     out = [(row[known], start[known], start[known] - count[known] + LENGTH - 1)]
-    row, start, count, key = row[~known], start[~known], count[~known], key[~known]
+    row, start, count, key, body = (x[~known] for x in (row, start, count, key, body))
     loops, count = count >> 40 > 0, count & ((1 << 40) - 1)
     size = count + LENGTH - 1
     offset = np.cumsum(size) - size
-    body = ta.span_hashes(ta.prefix_sums(text), offset, offset + size)
     order = np.lexsort((start, row, body, key))
     new = np.append(True, (body[order][1:] != body[order][:-1]) | (key[order][1:] != key[order][:-1]))[:len(order)]
     twice = order[~new]
@@ -285,39 +284,58 @@ def find_repeats(table: pa.Table) -> pa.Table:
     return pa.table({"row": row, "start": start, "end": end})
 
 
-def remove_spans(text: bytes, spans: list[dict] | None, whole_characters: bool = False) -> tuple[bytes, list[tuple[int, int]]]:
-    """The text without the spans, and the maximal removed runs.
+RUNS = "array<struct<start: long, end: long>>"
+ARROW_RUNS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
-    With whole_characters a UTF-8 character that a run cuts in two is kept.
+
+def merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's spans as maximal runs, in order."""
+    for batch in batches:
+        merged = []
+        for spans in batch.column(1):
+            runs: list[dict] = []
+            for start, end in sorted((s["start"], s["end"]) for s in spans.as_py()):
+                if runs and start <= runs[-1]["end"]:
+                    runs[-1]["end"] = max(runs[-1]["end"], end)
+                else:
+                    runs.append({"start": start, "end": end})
+            merged.append(runs)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(merged, ARROW_RUNS)], names=["doc_id", "runs"])
+
+
+def cut(text: bytes, runs: list[dict], whole_characters: bool) -> tuple[bytes, list[dict]]:
+    """The text without the runs, and the runs as cut.
+
+    With whole_characters a UTF-8 character that a run would cut in two is kept.
     """
-    runs: list[list[int]] = []
-    for start, end in sorted((s["start"], s["end"]) for s in spans or ()):
-        if runs and start <= runs[-1][1]:
-            runs[-1][1] = max(runs[-1][1], end)
-        else:
-            runs.append([start, end])
-    for run in runs if whole_characters else ():
-        while run[0] < run[1] and text[run[0]] & 0xC0 == 0x80:
-            run[0] += 1
-        while run[0] < run[1] < len(text) and text[run[1]] & 0xC0 == 0x80:
-            run[1] -= 1
-    edges = [0, *(x for run in runs for x in run), len(text)]
-    return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), [(a, b) for a, b in runs]
+    edges = [0]
+    for run in runs:
+        start, end = run["start"], run["end"]
+        if whole_characters:
+            while start < end and text[start] & 0xC0 == 0x80:
+                start += 1
+            while start < end < len(text) and text[end] & 0xC0 == 0x80:
+                end -= 1
+        edges += [start, end]
+    edges.append(len(text))
+    return (b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])),
+            [{"start": a, "end": b} for a, b in zip(edges[1:-1:2], edges[2:-1:2])])
 
 
 def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """For each document with repeats: doc_id and spans, an array of start and end in bytes.
+    """For each document with repeats: doc_id and runs, an array of start and end in bytes.
 
-    The spans cover all strings of LENGTH bytes that also start earlier: in a document with a
-    smaller id, or before in the same one. They may overlap.
+    The runs cover all strings of LENGTH bytes that also start earlier: in a document with a
+    smaller id, or before in the same one.
     """
     rows = docs.select(docs[doc_id].cast("long").alias("doc_id"), text_column(docs, text).alias("text")).where("doc_id is not null")
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = rows.sparkSession.sparkContext.broadcast(repeated_grams(rows, int(total // TASK_BYTES) + 1))
     ship_package(docs.sparkSession)
     sent = rows.mapInArrow(lambda batches: send_segments(bits.value, batches), SENT)
-    return (sent.groupBy("task").applyInArrow(find_repeats, "row long, start long, end long")
-            .groupBy(F.col("row").alias("doc_id")).agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    spans = (sent.groupBy("task").applyInArrow(find_repeats, "row long, start long, end long")
+             .groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    return spans.mapInArrow(merge_spans, f"doc_id long, runs {RUNS}")
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", kept: str = "kept_bytes",
@@ -329,22 +347,22 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     loses what any of them repeats. Rows without an id stay whole. Columns of the two names are
     replaced; all others are kept as they are.
     """
-    spans = saved(repeated_spans(docs, doc_id, text).withColumnRenamed("doc_id", "repeated id"), "repeats")
+    runs = saved(repeated_spans(docs, doc_id, text).toDF("repeated id", "runs to cut"), "repeats")
+    runs = broadcast_if_within(runs, 32 + 32 * F.size("runs to cut"))
     base = docs.drop(kept, removed)
     joined = (base.select("*", text_column(docs, text).alias("text to cut"))
-              .join(broadcast_if_within(spans, 256), base[doc_id] == F.col("repeated id"), "left").drop("repeated id"))
+              .join(runs, base[doc_id] == F.col("repeated id"), "left").drop("repeated id"))
     names = [*base.columns, kept, removed]
-    runs_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, spans = batch.column(batch.num_columns - 2).cast(pa.binary()), batch.column(batch.num_columns - 1)
-            left, cut = [], []
-            for text, found in zip(texts, spans):
-                rest, runs = remove_spans(text.as_py(), found.as_py(), whole_characters)
+            texts, runs = batch.column(batch.num_columns - 2).cast(pa.binary()), batch.column(batch.num_columns - 1)
+            left, done = [], []
+            for text, found in zip(texts, runs):
+                rest, ran = cut(text.as_py(), found.as_py() or [], whole_characters)
                 left.append(rest)
-                cut.append([{"start": a, "end": b} for a, b in runs])
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(left, pa.binary()), pa.array(cut, runs_type)], names=names)
+                done.append(ran)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(left, pa.binary()), pa.array(done, ARROW_RUNS)], names=names)
 
-    schema = base.withColumns({kept: F.lit(b""), removed: F.expr("cast(array() as array<struct<start: long, end: long>>)")}).schema
+    schema = base.withColumns({kept: F.lit(b""), removed: F.expr(f"cast(array() as {RUNS})")}).schema
     return map_batches(joined, run, schema)

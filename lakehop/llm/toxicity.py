@@ -1,6 +1,6 @@
 """Toxic passages: segments of a text whose words are significantly more frequent in toxic texts.
 
-Each word stem has the log-odds of its frequency in toxic texts against others, with a Dirichlet
+Each word's stem has the log-odds of its frequency in toxic texts against others, with a Dirichlet
 prior from all texts. A linear scan finds every maximal scoring segment. Extreme-value theory
 says how high the best segment of so long a clean text reaches by chance; what exceeds that is
 evidence, and a logistic curve turns a text's evidence into a score.
@@ -22,12 +22,14 @@ from lakehop.llm.common import map_batches, text_column
 
 #: Words are counted by hash, so that the table has a fixed size for any vocabulary.
 BUCKETS = 1 << 18
-#: Characters of a word that count: an insult's inflected forms share them.
-STEM = 5
+#: A word counts by its first characters, so many and so many: inflected forms share them.
+STEMS = (4, 6)
 #: Labelled texts used for fitting at most, chosen by a hash of their id.
 MAX_LABELLED = 50_000
-#: Prior weight in words, confidence in standard deviations, and what each word costs a segment.
-PRIOR, CONFIDENCE, DRIFT = 1000.0, 2.0, 0.25
+#: The prior's weight in words, spread by frequency, and what each stem gets besides.
+PRIOR, LEAST = 1000.0, 0.5
+#: By how many standard deviations log-odds are lowered, and what each word costs a segment.
+CONFIDENCE, DRIFT = 3.5, 0.5
 
 SEPARATORS = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
 
@@ -44,12 +46,12 @@ class Model:
 
 
 def word_buckets(chunk: ta.Chunk) -> tuple[ta.Spans, np.ndarray]:
-    """Runs of letters and digits, and the bucket of each one's stem, whatever its case."""
+    """Runs of letters and digits, and the buckets of each one's stems, whatever its case."""
     words = ta.words(chunk, SEPARATORS)
     characters = np.append(np.flatnonzero((chunk.data & 0xC0) != 0x80), len(chunk.data))
-    sixth = np.searchsorted(characters, words.starts) + STEM
-    stems = np.minimum(words.ends, characters[np.minimum(sixth, len(characters) - 1)])
-    hashes = ta.span_hashes(ta.prefix_sums(ta.LOWER[chunk.data]), words.starts, stems)
+    first, sums = np.searchsorted(characters, words.starts), ta.prefix_sums(ta.LOWER[chunk.data])
+    ends = [np.minimum(words.ends, characters[np.minimum(first + n, len(characters) - 1)]) for n in STEMS]
+    hashes = np.stack([ta.span_hashes(sums, words.starts, end) for end in ends])
     return words, (hashes & np.uint64(BUCKETS - 1)).astype(np.int64)
 
 
@@ -83,7 +85,7 @@ def _batch_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             toxic = batch.column(1).to_numpy()[chunk.first:chunk.last]
             words, buckets = word_buckets(chunk)
             for label in (0, 1):
-                counts[label] += np.bincount(buckets[toxic[words.text] == label], minlength=BUCKETS)
+                counts[label] += np.bincount(buckets[:, toxic[words.text] == label].ravel(), minlength=BUCKETS)
     used = np.flatnonzero(counts.any(0))
     yield pa.RecordBatch.from_pydict({"bucket": used, "clean": counts[0, used], "toxic": counts[1, used]})
 
@@ -91,7 +93,7 @@ def _batch_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def word_scores(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Log-odds of each word's frequency, moved towards 0 by its uncertainty, less DRIFT."""
     total = clean + toxic
-    prior = PRIOR * (total + 1e-3) / (total + 1e-3).sum()
+    prior = LEAST + PRIOR * total / max(total.sum(), 1)
     a, b = toxic + prior, clean + prior
     odds = np.log(a / (a.sum() - a)) - np.log(b / (b.sum() - b))
     unsure = CONFIDENCE * np.sqrt(1 / a + 1 / b)
@@ -116,7 +118,7 @@ def chance_decay(scores: np.ndarray, counts: np.ndarray) -> float:
 def _scored(chunk: ta.Chunk, model: Model) -> Iterator[tuple[int, np.ndarray, ta.Spans, list]]:
     """For each text: its number of words, where they begin in words, and its segments."""
     words, buckets = word_buckets(chunk)
-    scores = model.scores[buckets]
+    scores = model.scores[buckets].max(0)
     edges = np.searchsorted(words.text, np.arange(len(chunk) + 1))
     hits = np.add.accumulate(np.append(0, scores > 0))[edges]
     for i in range(len(chunk)):

@@ -23,8 +23,8 @@ from lakehop.llm.common import map_batches, text_column
 #: The split pattern that the rank files were made for; split_pieces() follows it.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Pieces whose ids a worker remembers; beyond it the worker starts anew.
-REMEMBERED = 1_500_000
+#: Pieces whose ids a task remembers; beyond it the task starts anew.
+REMEMBERED = 600_000
 #: Cells of one matrix, and the longest piece that shares one.
 MATRIX_CELLS, LONGEST_ROW = 1 << 19, 256
 
@@ -101,9 +101,9 @@ class Codec:
         pairs = [(a, b, r) for t, r in rank.items() for i in range(1, len(t))
                  if (a := rank.get(t[:i])) is not None and (b := rank.get(t[i:])) is not None]
         self._index(np.array(pairs, np.uint64).reshape(-1, 3))
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         """Start without remembered pieces: sorted hashes, where the ids lie, and how many."""
         self.known, self.at = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
@@ -239,7 +239,7 @@ class Codec:
         new = np.append(self.known, np.uint64(0))[slot] != distinct
         new |= slot == len(self.known)
         if len(self.known) + new.sum() > REMEMBERED and len(self.known):
-            self._forget()
+            self.forget()
             slot, new = np.zeros(len(distinct), np.int64), np.ones(len(distinct), bool)
         starts = pieces.starts[first[new]]
         ids, sizes = self.merge_pieces(chunk.data, starts, pieces.ends[first[new]] - starts)
@@ -304,6 +304,7 @@ def encode_texts(docs: DataFrame, rank_file: str, text: str = "text", ids: str =
                 found, per_text = codec.encode(chunk)
                 rows = batch.slice(chunk.first, len(chunk)).columns[:-1]
                 yield pa.RecordBatch.from_arrays([*rows, _binaries(found.astype("<u4"), 4 * per_text)], names=names)
+        codec.forget()
 
     texts = kept.select(*(kept[c] for c in kept.columns), text_column(docs, text).alias("text to encode"))
     return map_batches(texts, run, StructType([*kept.schema, StructField(ids, BinaryType())]))

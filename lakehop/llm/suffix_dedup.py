@@ -26,7 +26,7 @@ LENGTH, GRAM = 100, 28
 #: Bytes that multikey quicksort looks at before blind tries take over.
 SHALLOW = 24
 #: Text for each task, and bits of the table of repeated grams. A full table only lets more text through.
-TASK_BYTES, TABLE_BITS = 16 << 20, 1 << 28
+TASK_BYTES, TABLE_BITS = 16 << 20, 1 << 27
 
 
 def suffix_order(text: np.ndarray, at: np.ndarray, group: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -169,11 +169,10 @@ def repeated_grams(rows: DataFrame, tasks: int) -> np.ndarray:
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [find_segments(chunk) for chunk in ta.chunks(batch.column(0))]
+            found = [np.append(s.key, s.key[s.loops]) for s in map(find_segments, ta.chunks(batch.column(0)))]
             if not found:
                 continue
-            loops = np.concatenate([s.key[s.loops] for s in found])
-            key = np.sort(np.concatenate([*(s.key for s in found), loops]))
+            key = np.sort(np.concatenate(found))
             third = np.append([False, False], key[2:] == key[:-2])[:len(key)]
             key = key[~third]
             parts = list(_by_task(_tasks(key, tasks)))

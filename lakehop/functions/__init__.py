@@ -5,10 +5,10 @@ from lakehop.functions.columns import (
     unit_int,
 )
 from lakehop.functions.html import element_text, title_case
-from lakehop.functions.payload import is_utf8, json_shape, payload_problem, text_of
+from lakehop.functions.payload import is_document, is_utf8, json_shape, payload_problem, text_of
 
 __all__ = [
-    "decimal_int", "element_text", "fill_placeholder", "is_utf8", "is_whole_number",
+    "decimal_int", "element_text", "fill_placeholder", "is_document", "is_utf8", "is_whole_number",
     "json_shape", "kafka_date", "micros_between", "payload_problem", "text_of",
     "title_case", "unit_int",
 ]

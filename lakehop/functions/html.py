@@ -27,10 +27,10 @@ def element_pattern(element_id: str) -> str:
 def element_text(html: Column | str, element_id: str) -> Column:
     """Text of the first element with the given id; NULL when absent.
 
-    Tags inside it are removed, character references decoded ('&nbsp;' -> U+00A0,
+    Comments don't count. Tags inside it are removed, character references decoded ('&nbsp;' -> U+00A0,
     '&#37;' -> '%') and white space around the result trimmed; inner spacing stays.
     """
-    page = F.col(html) if isinstance(html, str) else html
+    page = F.regexp_replace(F.col(html) if isinstance(html, str) else html, r"(?s)<!--.*?-->", "")
     pattern = element_pattern(element_id)
     match = F.regexp_substr(page, F.lit(pattern))
     inner = F.regexp_extract(match, pattern, 3)

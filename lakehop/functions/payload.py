@@ -17,6 +17,16 @@ def is_utf8(text: Column) -> Column:
     return F.is_valid_utf8(text)
 
 
+def is_document(text: Column) -> Column:
+    """True when the string is valid UTF-8 and one complete JSON document.
+
+    JSON parsers stop at the end of a document. Text after it shows when the string is put
+    inside an array and inside an object: only a single document is valid in both.
+    """
+    inside = [F.try_parse_json(F.concat(F.lit(a), text, F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"x":', "}"))]
+    return is_utf8(text) & F.length(F.trim(text)).cast("boolean") & inside[0] & inside[1]
+
+
 def json_shape(text: Column) -> Column:
     """Schema text of a JSON document ('OBJECT<...>', 'ARRAY<...>', ...); NULL if invalid."""
     return F.schema_of_variant(F.try_parse_json(text))
@@ -37,7 +47,7 @@ def payload_problem(value: Column | str = "value", field: str = "data") -> Colum
         F.when(raw.isNull(), F.lit("null_value"))
         .when(F.length(raw) == 0, F.lit("empty_value"))
         .when(~is_utf8(text), F.lit("invalid_utf8"))
-        .when(parsed.isNull(), F.lit("invalid_json"))
+        .when(parsed.isNull() | ~is_document(text), F.lit("invalid_json"))
         .when(~F.schema_of_variant(parsed).startswith("OBJECT")
               | member.isNull()
               | ~F.coalesce(F.schema_of_variant(member).startswith("OBJECT"), F.lit(False)),

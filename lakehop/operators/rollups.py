@@ -52,7 +52,8 @@ def top_distinct_values(df: DataFrame, column: str, k: int) -> list:
 def temperature_series(silver: DataFrame, k: int = 2) -> DataFrame:
     """Text maximum of temperature for the k newest record timestamps, newest first."""
     newest = top_distinct_values(silver, "kafka_timestamp", k)
-    return (silver.where(F.col("kafka_timestamp") >= newest[-1])
+    oldest = F.coalesce(*reversed(newest))
+    return (silver.where(F.col("kafka_timestamp") >= oldest)
             .groupBy("kafka_timestamp").agg(F.max("temperature").alias("temperature"))
             .orderBy(F.col("kafka_timestamp").desc()))
 

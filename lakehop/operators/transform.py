@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from lakehop.functions import is_utf8
+from lakehop.functions import is_document
 from lakehop.operators.spec import TransformSpec
 
 DEFAULT_WATERMARK_DELAY = "3 days"
@@ -46,7 +46,7 @@ def with_payload(df: DataFrame, schema: DataType | None) -> DataFrame:
         return df.withColumn("payload", text)
     parsed = F.from_json(text, schema)
     if isinstance(schema, StructType):
-        parsed = F.when(text.isNull() | is_utf8(text), parsed).otherwise(null_struct(schema))
+        parsed = F.when(text.isNull() | (F.trim(text) == "") | is_document(text), parsed).otherwise(null_struct(schema))
     return df.withColumn("payload", parsed)
 
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakehop.functions import is_utf8
+from lakehop.functions import is_document
 from lakehop.operators import offsets, quality, rollups
 from lakehop.plans.inputs import Inputs
 from lakehop.plans.weather import CLOCK, WEATHER_STAGING_TOPIC, WEATHER_TOPIC
@@ -52,7 +52,7 @@ def message_decode(spark: SparkSession, data_dir: str, topic: str = DIGITS_TOPIC
     """A topic read from its first offset, each value decoded as a {data} document."""
     records = Inputs(spark, data_dir).records(topic)
     text = F.col("value").cast("string")
-    data = F.when(is_utf8(text), F.from_json(text, "data string").getField("data"))
+    data = F.when(is_document(text), F.from_json(text, "data string").getField("data"))
     return records.select("partition", "offset", "timestamp", data.alias("data"))
 
 

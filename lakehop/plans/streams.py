@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakehop.functions import is_utf8
+from lakehop.functions import is_document
 from lakehop.plans.inputs import BRONZE_CONTROL_FILE, DEFAULT_ENV, SILVER_CONTROL_FILE, Inputs
 from lakehop.plans.weather import WEATHER_SILVER_TABLE, WEATHER_TOPIC
 from lakehop.schemas import BRONZE, BRONZE_COLUMNS, WEATHER_SILVER_COLUMNS
@@ -175,7 +175,7 @@ def adhoc_weather_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         s = spark.readStream.schema(bronze_batch(spark, ingest.path).schema).parquet(ingest.path)
         source = s if source is None else source.unionByName(s)
     text = F.col("value").cast("string")
-    rows = source.withColumn("payload", F.when(is_utf8(text), text)).selectExpr(*ADHOC_SELECT)
+    rows = source.withColumn("payload", F.when(is_document(text), text)).selectExpr(*ADHOC_SELECT)
     query = (rows.writeStream.format("parquet").option("path", target)
              .option("checkpointLocation", lake.checkpoint(ADHOC_QUERY)).queryName(ADHOC_QUERY)
              .trigger(**trigger_options("availableNow")).start())

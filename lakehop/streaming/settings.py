@@ -59,19 +59,6 @@ def is_available_now(trigger: str) -> bool:
     return "availableNow" in trigger_options(trigger)
 
 
-def wait_for_batch(query, timeout_seconds: float = 600.0, poll_seconds: float = 0.2) -> None:
-    """Block until the query has completed a micro-batch or stopped."""
-    import time
-
-    deadline = time.monotonic() + timeout_seconds
-    while query.isActive and query.lastProgress is None:
-        if time.monotonic() > deadline:
-            raise TimeoutError(f"query {query.name} completed no batch in {timeout_seconds}s")
-        time.sleep(poll_seconds)
-    if query.exception() is not None:
-        raise query.exception()
-
-
 def parse_bytes(value, default: str = DEFAULT_MAX_BYTES) -> int:
     """A byte count from text like '1g' or '512m'; the default when blank or unreadable."""
     text = (blank_to_none(value) or default).lower()

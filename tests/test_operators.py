@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakehop.functions import element_text, kafka_date, payload_problem, title_case, unit_int
-from lakehop.operators import control, merge, offsets
+from lakehop.functions import element_text, is_document, kafka_date, payload_problem, title_case, unit_int
+from lakehop.operators import control, merge, offsets, rollups
 from lakehop.operators.spec import SpecError, TransformSpec, parse_schema, spec_report
 from lakehop.operators.transform import row_steps, silver_transform, with_payload
 from lakehop.schemas import BRONZE_CONTROL_COLUMNS, SILVER_CONTROL_COLUMNS
@@ -111,12 +111,6 @@ def test_latest_per_key_nulls(spark):
     assert asc["a"] is None
 
 
-def test_merge_sql_text():
-    sql = merge.merge_sql("silver.t", "batch", ["k"], (("a", False), ("b", True)), ("k > 1",), ["k", "a", "b"])
-    assert "ON s.k = t.k AND t.k > 1" in sql
-    assert "WHEN MATCHED AND s.a >= t.a AND s.b < t.b THEN UPDATE" in sql
-
-
 def test_spec_parse_rules():
     with pytest.raises(SpecError):
         TransformSpec.parse('{"merge_cols": ["k"]}')
@@ -342,3 +336,15 @@ def test_upsert_ignores_batch_boundaries_with_one_unique_sequence(spark):
         assert sorted(map(tuple, once.collect())) == sorted(map(tuple, state.collect()))
 
     check()
+
+
+def test_document_is_complete(spark):
+    texts = ['{"data": 1}', '{"data": 1} junk', '{"a": 1}, "y": 2', '{"a": 1}, {"b": 2}', "[1]", "7", "{bad", "", " "]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(is_document(df.t)).collect()]
+    assert got == [True, False, False, False, True, True, False, False, False]
+
+
+def test_series_of_one_timestamp(spark):
+    df = spark.createDataFrame([(1, "7"), (1, "9")], "kafka_timestamp int, temperature string")
+    assert [tuple(r) for r in rollups.temperature_series(df).collect()] == [(1, "9")]

@@ -2,16 +2,19 @@
 streams should: a drain stops by itself, a second drain adds nothing, compaction keeps
 every row."""
 
+import datetime as dt
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from lakehop.operators.spec import TransformSpec
 from lakehop.plans import streams, weather
 from lakehop.plans.inputs import Inputs
 from lakehop.session import new_run_folder
 from lakehop.streaming.runner import NoPipelineSelected, run_selected
-from lakehop.tables import Lake, list_children
+from lakehop.streaming.silver import SilverStream, UpsertWriter
+from lakehop.tables import KeyBucketedTable, Lake, list_children
 from tests.compare import assert_same, duck, norm
 
 CASES = [
@@ -189,3 +192,27 @@ def test_dedup_and_late_rows(spark, tmp_path, keys, within, extra):
     got = {(r.k, r.ts.day) for r in spark.read.parquet(str(tmp_path / "sink")).collect()}
     assert got == {("a", 10), ("b", 20), ("c", 21), ("d", 23)} | extra
     assert dropped == 1
+
+
+def test_small_batches_lose_nothing(spark, tmp_path):
+    """A timed stream that reads one small file at a time drains them all."""
+    # made-up records
+    bronze, target = str(tmp_path / "bronze"), str(tmp_path / "silver")
+    rows = [(None, "t", 0, i, dt.datetime(2024, 3, 1), 0, b'{"data": "%d"}' % i, None, dt.date(2024, 3, 1)) for i in range(12)]
+    schema = ("key binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int, value binary, "
+              "headers array<struct<key: string, value: binary>>, kafka_date date")
+    spark.createDataFrame(rows, schema).repartition(4).write.partitionBy("kafka_date").parquet(bronze)
+    stream = SilverStream(spark, TransformSpec.parse('{"select": ["offset", "payload"]}'), None, [bronze], target,
+                          str(tmp_path / "checkpoint"), "small_batches", "120 seconds", max_files_per_trigger=1)
+    stream.drain()
+    assert sorted(r["offset"] for r in stream.read().collect()) == list(range(12))
+
+
+def test_target_columns_survive_empty_buckets(spark, tmp_path):
+    target = KeyBucketedTable(spark, str(tmp_path / "current"), ("k",))
+    spec = TransformSpec.parse('{"merge_cols": ["k"], "sequence_dict": {"n": "desc"}}')
+    target.commit(spark.createDataFrame([("a", 1, "kept")], "k string, n int, note string"), -1, full=True)
+    writer = UpsertWriter(target, spec)
+    for batch_id, rows in enumerate([[(f"new {i}", 1) for i in range(3)], []]):
+        writer(spark.createDataFrame(rows, "k string, n int"), batch_id)
+    assert {r["k"]: r["note"] for r in target.read().collect()} == {"a": "kept", "new 0": None, "new 1": None, "new 2": None}

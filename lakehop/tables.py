@@ -135,6 +135,12 @@ class VersionedTable:
         return True
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write df as a new table at path and return the table's rows."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, jpath, _ = _hadoop(spark, path)
     out = fs.create(jpath, True)
@@ -142,90 +148,53 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """A small marker file's text, read on the driver; None when it is missing."""
-    fs, jpath, jvm = _hadoop(spark, path)
-    if not fs.exists(jpath):
-        return None
-    stream = fs.open(jpath)
-    try:
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
+def apply_new_files(spark: SparkSession, path: str, schema, checkpoint: str, apply) -> None:
+    """Call ``apply(rows, batch_id)`` with the rows of every file that a stream committed to
+    the table at path since the last call with this checkpoint.
+
+    The table's own log names the committed files, so a file still being written waits for
+    the next call, and a call costs what arrived since the last one, not what the table holds.
+    """
+    query = (spark.readStream.schema(schema).parquet(path).writeStream.foreachBatch(apply)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
 class ServingCopy:
-    """A compacted copy of an append-only, partitioned table, maintained one partition
-    at a time.
-
-    Each compaction run writes the partitions that received files since the previous
-    run into a new folder ``version=N`` (rebalanced, so few large files per partition);
-    a partition is read from the newest committed version that holds it. The appended
-    table a stream reads or a sink owns is never rewritten, readers keep the previous
-    version of a partition until the new one is committed, and the work of a run grows
-    with what arrived since the last one, not with the table.
-    """
+    """A compacted copy of an append-only table that a stream writes in many small files.
 
-    _THROUGH = "_compacted_through_ms"
+    Each compaction adds one folder ``version=N`` with the rows committed since the previous
+    one, in few large files. Nothing is written twice, neither the table itself nor earlier
+    versions, so the copy is as large as the table and readers never lose a file.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, partition_col: str):
+    def __init__(self, spark: SparkSession, root: str, partition_cols: tuple[str, ...] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.partition_col = partition_col
+        self.partition_cols = tuple(partition_cols)
         self.versions = VersionedTable(spark, self.root)
 
-    def partitions(self) -> dict[str, str]:
-        """Partition folder name -> folder of its newest committed copy."""
-        newest = {}
-        for version in self.versions.versions():
-            for child, is_dir, _ in list_children(self.spark, self.versions.path(version)):
-                name = child.rstrip("/").rsplit("/", 1)[1]
-                if is_dir and name.startswith(f"{self.partition_col}="):
-                    newest[name] = child
-        return newest
-
     def read(self, schema, columns: list[str]) -> DataFrame | None:
-        paths = sorted(self.partitions().values())
+        """The rows of all committed versions; None before the first."""
+        paths = [self.versions.path(v) for v in self.versions.versions()]
         if not paths:
             return None
         return (self.spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
                 .select(*columns))
 
-    def compacted_through(self) -> int:
-        latest = self.versions.current()
-        text = None if latest is None else read_text(self.spark, f"{self.versions.path(latest)}/{self._THROUGH}")
-        return int(text) if text else -1
-
     def compact(self, source_path: str, schema) -> int | None:
-        """Rewrite the partitions of source_path that received files since the last run;
-        returns the new version id, or None when nothing arrived.
-
-        Changed partitions are found from file modification times in a listing of the
-        partition folders; their rows are read through the table's own file index (the
-        sink's log for a stream-written table), so only committed files are copied."""
-        since, through, touched = self.compacted_through(), -1, []
-        for child, is_dir, _ in list_children(self.spark, source_path):
-            name = child.rstrip("/").rsplit("/", 1)[1]
-            if not (is_dir and name.startswith(f"{self.partition_col}=")):
-                continue
-            times = [m for p, d, m in list_children(self.spark, child)
-                     if not d and not p.rsplit("/", 1)[1].startswith((".", "_"))]
-            if times:
-                through = max(through, max(times))
-                if max(times) > since:
-                    touched.append(name.split("=", 1)[1])
-        if not touched:
-            return None
-        version = (self.versions.current() or 0) + 1
-        rows = (self.spark.read.schema(schema).parquet(source_path)
-                .where(F.col(self.partition_col).cast("string").isin(touched)))
-        self.versions.commit(rows, version, partition_by=(self.partition_col,))
-        write_text(self.spark, f"{self.versions.path(version)}/{self._THROUGH}", str(through))
-        return version
+        """Add the rows that source_path received since the last run; returns the new
+        version id, or None when nothing arrived."""
+        before = self.versions.current()
+        apply_new_files(
+            self.spark, source_path, schema, f"{self.root}/_compaction",
+            lambda rows, batch_id: self.versions.commit(rows, batch_id + 1, self.partition_cols))
+        after = self.versions.current()
+        return None if after == before else after
 
 
 def compact_bronze(spark: SparkSession, source_path: str, serving: ServingCopy) -> int | None:
-    """Compact the date partitions of a bronze table that changed since the last run."""
+    """Compact what a bronze table received since the last run."""
     return serving.compact(source_path, BRONZE)
 
 
@@ -339,12 +308,14 @@ class KeyBucketedTable:
         return df.drop("version", self.BUCKET)
 
     def commit(self, df: DataFrame, version: int, full: bool = False) -> bool:
-        """Write the rows of the buckets df covers as version; False if already there."""
+        """Write the rows of the buckets df covers as version; False if already there.
+
+        A large bucket is split over several tasks and files."""
         if self.has(version):
             return False
         if full:
             write_text(self.spark, self._full_marker(version), "full")
-        (df.withColumn(self.BUCKET, self.bucket_of()).repartition(self.BUCKET)
+        (df.withColumn(self.BUCKET, self.bucket_of()).hint("rebalance", self.BUCKET)
          .write.mode("overwrite").partitionBy(self.BUCKET).parquet(self.path(version)))
         self._known.pop(version, None)
         return True

@@ -8,13 +8,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from lakehop.operators.offsets import end_offsets
 from lakehop.operators.spec import TransformSpec
 from lakehop.plans import streams, weather
 from lakehop.plans.inputs import Inputs
 from lakehop.session import new_run_folder
 from lakehop.streaming.runner import NoPipelineSelected, run_selected
 from lakehop.streaming.silver import SilverStream, UpsertWriter
-from lakehop.tables import KeyBucketedTable, Lake, list_children
+from lakehop.tables import KeyBucketedTable, Lake, ServingCopy, list_children
 from tests.compare import assert_same, duck, norm
 
 CASES = [
@@ -216,3 +217,34 @@ def test_target_columns_survive_empty_buckets(spark, tmp_path):
     for batch_id, rows in enumerate([[(f"new {i}", 1) for i in range(3)], []]):
         writer(spark.createDataFrame(rows, "k string, n int"), batch_id)
     assert {r["k"]: r["note"] for r in target.read().collect()} == {"a": "kept", "new 0": None, "new 1": None, "new 2": None}
+
+
+def test_compaction_waits_for_uncommitted_files(spark, tmp_path):
+    """Files of a batch that isn't committed yet are left to the next compaction."""
+    source, table = tmp_path / "source", tmp_path / "table"
+    copy = ServingCopy(spark, str(tmp_path / "copy"))
+
+    def append(first, last):
+        spark.range(first, last).write.mode("append").parquet(str(source))
+        (spark.readStream.schema("id bigint").parquet(str(source)).writeStream.option("path", str(table))
+         .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start().awaitTermination())
+
+    def ids():
+        return sorted(r["id"] for r in copy.read("id bigint", ["id"]).collect())
+
+    append(0, 10)
+    append(10, 30)
+    commit, held_back = table / "_spark_metadata" / "1", tmp_path / "held back"
+    commit.rename(held_back)
+    assert copy.compact(str(table), "id bigint") == 1 and ids() == list(range(10))
+    held_back.rename(commit)
+    assert copy.compact(str(table), "id bigint") == 2 and ids() == list(range(30))
+    assert copy.compact(str(table), "id bigint") is None
+
+
+def test_published_offsets_follow_new_files(spark, sf0001):
+    inputs = Inputs(spark, sf0001)
+    lake = Lake(new_run_folder(spark, "published_offsets"))
+    ingest = streams.land(inputs, lake, streams.landing_pipelines(inputs, (weather.WEATHER_TOPIC,)))[0]
+    expected = end_offsets(inputs.records(weather.WEATHER_TOPIC)).collect()
+    assert sorted(spark.read.parquet(ingest.publish_offsets()).collect()) == sorted(expected)

@@ -11,17 +11,34 @@ from pyspark.sql import functions as F
 _EDGE_SPACE = r"^[\s\u00A0]+|[\s\u00A0]+$"
 
 
-def element_pattern(element_id: str) -> str:
-    """Regex for the first element whose id attribute equals element_id exactly.
+def start_tag(element_id: str) -> str:
+    """Regex for the start tag of an element whose id attribute equals element_id exactly.
 
-    Either quote style counts; 'wob_tm_f' or a data-id attribute do not. Group 3 is
-    the element's inner HTML up to the closing tag of the same name.
+    Either quote style counts; 'wob_tm_f' or a data-id attribute do not. Group 1 is the
+    element's name.
     """
-    return (
-        r"(?s)<([A-Za-z][A-Za-z0-9]*)(?:\s[^>]*?)?\sid\s*=\s*([\"'])"
-        + re.escape(element_id)
-        + r"\2[^>]*>(.*?)</\1\s*>"
-    )
+    return r"(?s)<([A-Za-z][A-Za-z0-9]*)(?:\s[^>]*?)?\sid\s*=\s*([\"'])" + re.escape(element_id) + r"\2[^>]*>"
+
+
+def inner_html(page: Column, element_id: str) -> Column:
+    """What the first element with the given id holds, elements of its own name included;
+    NULL when it is absent or never closed. A space comes first.
+
+    The page after the start tag is cut before each tag of that name, and the pieces are
+    counted until as many elements were closed as opened.
+    """
+    pattern = start_tag(element_id)
+    tag = F.concat(F.lit("(?i)(?=</?"), F.regexp_extract(page, pattern, 1), F.lit(r"[\s/>])"))
+    pieces = F.split(F.concat(F.lit(" "), F.get(F.split(page, pattern, 2), F.lit(1))), tag)
+
+    def count(seen: Column, piece: Column) -> Column:
+        step = F.when(piece.startswith("</"), -1).when(piece.startswith("<"), 1).otherwise(0)
+        depth = F.when(seen["depth"] > 0, seen["depth"] + step).otherwise(0)
+        return F.struct(depth.alias("depth"), (seen["held"] + (depth > 0).cast("int")).alias("held"))
+
+    start = F.struct(F.lit(1).alias("depth"), F.lit(0).alias("held"))
+    end = F.aggregate(pieces, start, count)
+    return F.when(end["depth"] == 0, F.array_join(F.slice(pieces, 1, end["held"]), ""))
 
 
 def element_text(html: Column | str, element_id: str) -> Column:
@@ -31,14 +48,11 @@ def element_text(html: Column | str, element_id: str) -> Column:
     '&#37;' -> '%') and white space around the result trimmed; inner spacing stays.
     """
     page = F.regexp_replace(F.col(html) if isinstance(html, str) else html, r"(?s)<!--.*?-->", "")
-    pattern = element_pattern(element_id)
-    match = F.regexp_substr(page, F.lit(pattern))
-    inner = F.regexp_extract(match, pattern, 3)
-    no_tags = F.regexp_replace(inner, r"<[^>]*>", "")
+    no_tags = F.regexp_replace(inner_html(page, element_id), r"<[^>]*>", "")
     decoded = F.call_function(
         "reflect", F.lit("org.apache.commons.text.StringEscapeUtils"),
         F.lit("unescapeHtml4"), no_tags)
-    return F.when(match.isNotNull(), F.regexp_replace(decoded, _EDGE_SPACE, ""))
+    return F.when(no_tags.isNotNull(), F.regexp_replace(decoded, _EDGE_SPACE, ""))
 
 
 #: Marks a word boundary inserted after every non-letter; removed again after initcap.

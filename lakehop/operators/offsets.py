@@ -17,6 +17,9 @@ TP = ["topic", "partition"]
 TPO = ["topic", "partition", "offset"]
 CONSUMER_GROUP_SUFFIX = "-lakehouse-ingestion-worker"
 
+#: Offsets that one task orders at a time.
+OFFSET_BLOCK = 100_000
+
 
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset); rows at one position are copies."""
@@ -30,14 +33,20 @@ def end_offsets(records: DataFrame) -> DataFrame:
                     "topic", "partition", "next_offset"))
 
 
+def furthest_offsets(published: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Two sets of next offsets as one: the greater wins for each topic partition."""
+    both = published if earlier is None else published.unionByName(earlier)
+    return both.groupBy("consumer_group", *TP).agg(F.max("next_offset").alias("next_offset"))
+
+
 def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     """Per committed query and partition: committed position, latest offset, lag and the
     distinct records at or above the committed position."""
     committed = commits.groupBy("query_name", *TP).agg(F.max("end_offset").alias("committed_offset"))
     latest = records.groupBy(*TP).agg((F.max("offset") + 1).alias("latest_offset"))
-    offsets = records.select(*TPO).distinct()
-    pending = (offsets.join(broadcast_if_small(committed), TP)
+    pending = (records.select(*TPO).join(broadcast_if_small(committed), TP)
                .where(F.col("offset") >= F.col("committed_offset"))
+               .select("query_name", *TPO).distinct()
                .groupBy("query_name", *TP).agg(F.count(F.lit(1)).alias("pending_records")))
     latest_offset = F.coalesce(F.col("latest_offset"), F.lit(0).cast("bigint"))
     return (committed.join(latest, TP, "left").join(pending, ["query_name", *TP], "left")
@@ -65,58 +74,42 @@ def commit_log_check(commits: DataFrame) -> DataFrame:
     )
 
 
-def offset_gaps(records: DataFrame) -> DataFrame:
-    """Maximal runs of missing offsets between 0 and the greatest present offset.
+def with_previous(records: DataFrame, *carried: str) -> DataFrame:
+    """Each distinct record's position and carried columns, with ``previous``: a struct of
+    the offset and the carried columns of the record before it in its partition (NULL for
+    the first).
 
-    A gap starts one past a present offset whose successor is absent (or at 0) and ends
-    one before a present offset whose predecessor is absent. Both are found with
-    equi-joins on the offset; only the boundaries are ranked to pair them.
+    Offsets are ordered within blocks, and the last record of a block comes before the first
+    of the next one. So no task orders a whole partition, only the ends of its blocks.
     """
-    present = records.select(*TPO).distinct()
-    probe = present.withColumnRenamed("offset", "probe")
-    ends = (present.where(F.col("offset") > 0).withColumn("probe", F.col("offset") - 1)
-            .join(probe, [*TP, "probe"], "left_anti")
-            .select(*TP, F.col("probe").alias("gap_end")))
-    starts_inner = (present.withColumn("probe", F.col("offset") + 1)
-                    .join(probe, [*TP, "probe"], "left_anti")
-                    .select(*TP, F.col("probe").alias("gap_start")))
-    lowest = present.groupBy(*TP).agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-    starts = (starts_inner.join(lowest, TP).where(F.col("gap_start") <= F.col("hi"))
-              .select(*TP, "gap_start")
-              .unionByName(lowest.where(F.col("lo") > 0).select(*TP, F.lit(0).cast("bigint").alias("gap_start"))))
-    ws = Window.partitionBy(*TP).orderBy("gap_start")
-    we = Window.partitionBy(*TP).orderBy("gap_end")
-    s = starts.withColumn("k", F.row_number().over(ws))
-    e = ends.withColumn("k", F.row_number().over(we))
-    return (s.join(e, [*TP, "k"]).select(
-        "topic", "partition", "gap_start", "gap_end",
-        (F.col("gap_end") - F.col("gap_start") + 1).alias("missing")))
-
-
-def previous_offsets(records: DataFrame) -> DataFrame:
-    """For every distinct record, the nearest smaller offset present in its partition
-    (NULL for the first): offset - 1 when present, else one before the gap that ends
-    just below it."""
-    present = records.select(*TPO).distinct()
-    gaps = offset_gaps(records).select(*TP, "gap_start", (F.col("gap_end") + 1).alias("offset"))
-    return (present.join(gaps, TPO, "left")
-            .select(*TPO, F.when(F.col("gap_start").isNull(), F.col("offset") - 1)
-                    .when(F.col("gap_start") > 0, F.col("gap_start") - 1)
-                    .alias("previous_offset"))
-            .where(F.col("previous_offset") >= 0))
+    rows = (records.select(*TPO, *carried).distinct()
+            .withColumn("_block", F.floor(F.col("offset") / OFFSET_BLOCK)))
+    record = F.struct("offset", *carried)
+    ends = rows.groupBy(*TP, "_block").agg(F.max(record).alias("_last"))
+    edges = ends.select(*TP, "_block", F.lag("_last").over(Window.partitionBy(*TP).orderBy("_block")).alias("_edge"))
+    within = F.lag(record).over(Window.partitionBy(*TP, "_block").orderBy("offset"))
+    return (rows.withColumn("_before", within).join(edges, [*TP, "_block"])
+            .select(*TPO, *carried, F.coalesce("_before", "_edge").alias("previous")))
+
+
+def offset_gaps(records: DataFrame) -> DataFrame:
+    """Maximal runs of missing offsets between 0 and the greatest present offset."""
+    expected = F.coalesce(F.col("previous.offset") + 1, F.lit(0).cast("bigint"))
+    return (with_previous(records).withColumn("gap_start", expected)
+            .where(F.col("offset") > F.col("gap_start"))
+            .select(*TP, "gap_start", (F.col("offset") - 1).alias("gap_end"),
+                    (F.col("offset") - F.col("gap_start")).alias("missing")))
 
 
 def producer_retries(records: DataFrame) -> DataFrame:
     """Records whose key and value bytes equal those of the previous present record of
-    their partition; both must be non-NULL."""
-    rec = distinct_records(records).select(*TPO, "key", "value")
-    prev = previous_offsets(records)
-    cur = rec.where(F.col("key").isNotNull() & F.col("value").isNotNull()).join(prev, TPO)
-    before = rec.select(*TP, F.col("offset").alias("previous_offset"),
-                        F.col("key").alias("prev_key"), F.col("value").alias("prev_value"))
-    return (cur.join(before, [*TP, "previous_offset"])
-            .where((F.col("key") == F.col("prev_key")) & (F.col("value") == F.col("prev_value")))
-            .select("topic", "partition", "offset", "previous_offset"))
+    their partition; both must be non-NULL. Digests stand for the bytes, so no payload is
+    shuffled."""
+    content = F.when(F.col("key").isNotNull() & F.col("value").isNotNull(),
+                     F.concat(F.sha2("key", 256), F.sha2("value", 256)))
+    return (with_previous(records.select(*TPO, content.alias("_content")), "_content")
+            .where(F.col("_content") == F.col("previous._content"))
+            .select(*TPO, F.col("previous.offset").alias("previous_offset")))
 
 
 def range_bucket_width(ranges: DataFrame) -> int:

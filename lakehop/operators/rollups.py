@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakehop.functions import decimal_int, micros_between, unit_int
-from lakehop.operators.offsets import TP, TPO, distinct_records
+from lakehop.operators.offsets import TP, TPO
 
 
 def weather_rollup(silver: DataFrame, location: str) -> DataFrame:
@@ -114,9 +114,11 @@ def approx_keys(bronze: DataFrame, rsd: float = 0.01) -> DataFrame:
 def key_activity(records: DataFrame) -> DataFrame:
     """Per key: distinct records, first and last timestamp and partitions used.
 
-    Aggregates per (key, partition) first, so a hot key is combined map-side."""
-    per_part = (distinct_records(records.where(F.col("key").isNotNull()))
-                .groupBy("key", "partition").agg(
+    Copies of a record are merged first, then the records of each partition, so a hot key
+    is combined map-side."""
+    distinct = (records.where(F.col("key").isNotNull()).groupBy("topic", "key", "partition", "offset")
+                .agg(F.min("timestamp").alias("timestamp")))
+    per_part = (distinct.groupBy("key", "partition").agg(
                     F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("lo"),
                     F.max("timestamp").alias("hi")))
     return per_part.groupBy("key").agg(
@@ -133,7 +135,7 @@ def partition_skew(records: DataFrame) -> DataFrame:
 
 def top_keys(records: DataFrame, k: int = 5) -> DataFrame:
     """The k keys with most distinct records per topic; ties by key bytes ascending."""
-    counts = (distinct_records(records.where(F.col("key").isNotNull()))
+    counts = (records.where(F.col("key").isNotNull()).select("key", *TPO).distinct()
               .groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records")))
     w = Window.partitionBy("topic").orderBy(F.col("records").desc(), F.col("key").asc())
     return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

@@ -13,7 +13,7 @@ from lakehop.plans.inputs import Inputs
 from lakehop.plans.weather import CLOCK, WEATHER_STAGING_TOPIC, WEATHER_TOPIC
 from lakehop.session import new_run_folder
 from lakehop.sources import bronze_date_range as scan_date_range
-from lakehop.sources import land_bronze_batch
+from lakehop.sources import to_bronze
 
 DIGITS_TOPIC = "digits_prd_v1"
 
@@ -38,13 +38,15 @@ def bronze_date_range(spark: SparkSession, data_dir: str, start: dt.date = dt.da
                       end: dt.date = dt.date(2024, 3, 12), bronze_path: str | None = None) -> DataFrame:
     """Bronze rows of all topics whose partition date lies in [start, end].
 
-    Without a bronze table at hand the records are landed first (one batch job), so the
-    scan reads only the matching kafka_date folders.
+    Of a bronze table only the matching kafka_date folders are read; without one, the
+    topic records are filtered by their time in the scan.
     """
     inputs = Inputs(spark, data_dir)
     if bronze_path is None:
-        bronze_path = f"{new_run_folder(spark, 'bronze_date_range')}/bronze"
-        land_bronze_batch(inputs.records(), bronze_path)
+        after = end + dt.timedelta(days=1)
+        return to_bronze(inputs.records().where(
+            (F.col("timestamp") >= F.lit(start).cast("timestamp"))
+            & (F.col("timestamp") < F.lit(after).cast("timestamp"))))
     return scan_date_range(spark, bronze_path, start, end)
 
 
@@ -103,17 +105,16 @@ def bad_payload_quarantine(spark: SparkSession, data_dir: str, quarantine_path:
     quarantine table; the good records are what silver receives."""
     records = Inputs(spark, data_dir).records(WEATHER_TOPIC, WEATHER_STAGING_TOPIC)
     path = quarantine_path or f"{new_run_folder(spark, 'bad_payload_quarantine')}/quarantine"
-    quality.bad_payloads(records).write.mode("overwrite").parquet(path)
+    bad = quality.bad_payloads(records).select("topic", "partition", "offset", "reason", "value")
+    bad.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def quarantine_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily count of distinct weather records that cannot be parsed, per topic and
     reason, to watch producer health over time."""
-    bad = quality.with_problem(offsets.distinct_records(
-        Inputs(spark, data_dir).bronze(WEATHER_TOPIC, WEATHER_STAGING_TOPIC)))
-    return (bad.where(F.col("reason").isNotNull())
-            .groupBy("topic", "kafka_date", "reason").agg(F.count(F.lit(1)).alias("records")))
+    bad = quality.bad_payloads(Inputs(spark, data_dir).bronze(WEATHER_TOPIC, WEATHER_STAGING_TOPIC))
+    return (bad.groupBy("topic", "kafka_date", "reason").agg(F.count(F.lit(1)).alias("records")))
 
 
 # DuckDB statements of what the bronze jobs return, over the input tables as views.

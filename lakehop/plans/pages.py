@@ -31,8 +31,7 @@ def page_fields(pages: DataFrame) -> DataFrame:
 
 def html_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings extracted from every stored page (copies of a page count once)."""
-    pages = Inputs(spark, data_dir).table("weather_pages").dropDuplicates(["page_id"])
-    return page_fields(pages)
+    return page_fields(Inputs(spark, data_dir).table("weather_pages")).dropDuplicates(["page_id"])
 
 
 def latest_page_per_url(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +60,9 @@ def weather_messages(fields: DataFrame, topic: str = WEATHER_TOPIC) -> tuple[Dat
 def weather_scrape_messages(spark: SparkSession, data_dir: str, message_folder: str | None = None) -> DataFrame:
     """Weather messages from stored pages, written to a message folder for the topic;
     pages lacking an element are written to a report beside it instead."""
-    fields = html_fields(spark, data_dir)
-    messages, rejected = weather_messages(fields)
     folder = message_folder or new_run_folder(spark, "weather_scrape_messages")
+    html_fields(spark, data_dir).write.mode("overwrite").parquet(f"{folder}/fields")
+    messages, rejected = weather_messages(spark.read.parquet(f"{folder}/fields"))
     messages.write.mode("overwrite").parquet(f"{folder}/messages")
     rejected.write.mode("overwrite").parquet(f"{folder}/rejected")
     return spark.read.parquet(f"{folder}/messages")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 import uuid
 
@@ -50,6 +51,8 @@ def work_root(spark: SparkSession) -> str:
         if configured:
             sc.setCheckpointDir(configured)
             return sc.getCheckpointDir().rstrip("/")
+        if not re.match(r"local(\[|$)", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         local = tempfile.mkdtemp(prefix="lakehop-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", local)
         sc.setCheckpointDir(local)

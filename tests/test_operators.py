@@ -273,6 +273,30 @@ def test_html_fields(spark):
     assert got[1].tm is None
 
 
+def test_nested_elements_of_one_name(spark):
+    # made-up pages for the test
+    pages = {
+        '<div id="wob_dc"><div>Rain</div> and <DIV>wind</DIV></div><div>x</div>': "Rain and wind",
+        '<div id="wob_dc"><dl>Sun</dl></div></div>': "Sun",
+        '<p></p><b id="wob_dc"></b>': "",
+        '<div id="wob_dc"><div>never closed</div>': None,
+        '<!-- <i id="wob_dc">old</i> --><i id="wob_dc">new</i>': "new",
+    }
+    df = spark.createDataFrame([(p,) for p in pages], "html string")
+    assert {r.html: r.text for r in df.select("html", element_text("html", "wob_dc").alias("text")).collect()} == pages
+
+
+def test_gaps_across_offset_blocks(spark, monkeypatch):
+    monkeypatch.setattr(offsets, "OFFSET_BLOCK", 4)
+    present = [2, 3, 4, 7, 8, 19, 20, 21]
+    df = spark.createDataFrame([("t", 0, o, b"k", b"v") for o in present],
+                               "topic string, partition int, offset bigint, key binary, value binary")
+    gaps = sorted((r.gap_start, r.gap_end) for r in offsets.offset_gaps(df).collect())
+    assert gaps == [(0, 1), (5, 6), (9, 18)]
+    retries = sorted((r.offset, r.previous_offset) for r in offsets.producer_retries(df).collect())
+    assert retries == list(zip(present[1:], present))
+
+
 def test_title_case(spark):
     names = ["  orrin's ford ", "PORT ELSBETH", "saint-aubrac", "Co\u0308llnitz", "\u00f6stravik",
              "1st avenue", "el pozo  alto", "o'neil\u00a0", "\tx"]

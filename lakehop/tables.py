@@ -70,19 +70,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
-    fs, jpath, _ = _hadoop(spark, path)
-    fs.setTimes(jpath, int(millis), -1)
-
-
-def rename(spark: SparkSession, source: str, target: str) -> None:
-    fs, src, jvm = _hadoop(spark, source)
-    dst = jvm.org.apache.hadoop.fs.Path(target)
-    fs.mkdirs(dst.getParent())
-    if not fs.rename(src, dst):
-        raise OSError(f"could not rename {source} to {target}")
-
-
 class VersionedTable:
     """A table rewritten as whole versions, one folder per version id.
 

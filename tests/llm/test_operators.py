@@ -10,7 +10,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from lakehop.llm import (
-    byte_bpe, chat, fingerprints, licenses, line_rules, near_duplicates, suffix_dedup, textarrays, toxicity,
+    byte_bpe, chat, fingerprints, licenses, line_rules, mixing, near_duplicates, quality, suffix_dedup, textarrays, toxicity,
 )
 
 SCHEMA = "doc_id long, text string, source string, kept string, n_words string"
@@ -132,3 +132,20 @@ def test_words_of_chunks():
     chunk, = textarrays.chunks(pa.array(texts))
     words = textarrays.words(chunk)
     assert words.text.tolist() == [1, 1, 2, 3, 4] and words.counts(6).tolist() == [0, 2, 1, 1, 1, 0]
+
+
+def test_empty_tables(spark):
+    none = documents(spark, [])
+    labels = spark.createDataFrame([], "doc_id long, toxic int, label int")
+    model = mixing.fit(none, labels, 2)
+    placed = mixing.with_domains(none, model)
+    frames = {
+        "repeats": lambda: suffix_dedup.remove_repeats(none),
+        "near duplicates": lambda: near_duplicates.near_duplicates(none),
+        "toxicity": lambda: toxicity.score_toxicity(none, toxicity.fit(none, labels)),
+        "grades": lambda: quality.grade_texts(none, quality.fit(none, labels, 3), least=2),
+        "rules": lambda: line_rules.quality_rules(none),
+        "rates": lambda: placed.select(mixing.rate(F.col("domains"), mixing.fit_rates(placed, [0.5, 0.5]))),
+        "licences": lambda: licenses.scan_licenses(none),
+    }
+    assert {name: frame().count() for name, frame in frames.items()} == dict.fromkeys(frames, 0)

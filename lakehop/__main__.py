@@ -13,7 +13,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from lakehop.plans import bronze, controls, merges, offsets, pages, streams, weather
+from lakehop.plans import bronze, controls, freshness, merges, offsets, pages, recorded, streams, weather
 
 
 def jobs() -> dict:

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["topic_messages", "stream_commits", "station_current", "weather_pages",
+TABLES = ["topic_messages", "stream_commits", "station_current", "silver_lineage", "weather_pages",
           "bronze_controls", "silver_controls", "spec_files"]
 
 

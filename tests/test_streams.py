@@ -13,6 +13,7 @@ from lakehop.operators.spec import TransformSpec
 from lakehop.plans import streams, weather
 from lakehop.plans.inputs import Inputs
 from lakehop.session import new_run_folder
+from lakehop.sources import message_folder
 from lakehop.streaming.runner import NoPipelineSelected, run_selected
 from lakehop.streaming.silver import SilverStream, UpsertWriter
 from lakehop.tables import KeyBucketedTable, Lake, ServingCopy, list_children
@@ -211,7 +212,7 @@ def test_small_batches_lose_nothing(spark, tmp_path):
 
 def test_target_columns_survive_empty_buckets(spark, tmp_path):
     target = KeyBucketedTable(spark, str(tmp_path / "current"), ("k",))
-    spec = TransformSpec.parse('{"merge_cols": ["k"], "sequence_dict": {"n": "desc"}}')
+    spec = TransformSpec.parse('{"merge_cols": ["k"], "sequence_dict": {"n": false}}')
     target.commit(spark.createDataFrame([("a", 1, "kept")], "k string, n int, note string"), -1, full=True)
     writer = UpsertWriter(target, spec)
     for batch_id, rows in enumerate([[(f"new {i}", 1) for i in range(3)], []]):
@@ -219,6 +220,32 @@ def test_target_columns_survive_empty_buckets(spark, tmp_path):
     assert {r["k"]: r["note"] for r in target.read().collect()} == {"a": "kept", "new 0": None, "new 1": None, "new 2": None}
 
 
+def test_merge_statement_gives_the_next_state(spark, tmp_path):
+    target = KeyBucketedTable(spark, str(tmp_path / "current"), ("k",))
+    spec = TransformSpec.parse('{"merge_cols": ["k"], "sequence_dict": {"n": false}}')
+    target.commit(spark.createDataFrame([("a", 1), ("b", 1)], "k string, n int"), -1, full=True)
+    statement = "SELECT k, sum(n) AS n FROM (TABLE @silver_table UNION ALL TABLE @temp_table) GROUP BY k"
+    writer = UpsertWriter(target, spec, statement)
+    for batch_id in (0, 1, 1):
+        writer(spark.createDataFrame([("a", 2), ("a", 5), ("c", 1)], "k string, n int"), batch_id)
+    assert {r["k"]: r["n"] for r in target.read().collect()} == {"a": 11, "b": 1, "c": 2}
+
+
+def test_message_folder_keeps_the_offset_cap(spark, tmp_path):
+    # made-up records
+    rows = spark.range(25).selectExpr("cast(null as binary) AS key", "'t' AS topic", "0 AS partition", "id AS offset",
+                                      "timestamp'2024-03-01' AS timestamp", "0 AS timestampType", "cast('x' as binary) AS value",
+                                      "cast(null as array<struct<key: string, value: binary>>) AS headers")
+    source = message_folder(rows.coalesce(1), str(tmp_path / "topic"), 5)
+    sizes = []
+    (source.read_stream(spark, "t", max_offsets_per_trigger=10).writeStream.trigger(availableNow=True)
+     .option("checkpointLocation", str(tmp_path / "checkpoint"))
+     .foreachBatch(lambda batch, batch_id: sizes.append(batch.count())).start().awaitTermination())
+    assert sizes == [10, 10, 5]
+    with pytest.raises(ValueError):
+        source.read_stream(spark, "t", max_offsets_per_trigger=4)
+
+
 def test_compaction_waits_for_uncommitted_files(spark, tmp_path):
     """Files of a batch that isn't committed yet are left to the next compaction."""
     source, table = tmp_path / "source", tmp_path / "table"

@@ -19,7 +19,7 @@ from lakehop.plans import bronze, controls, freshness, merges, offsets, pages, r
 def jobs() -> dict:
     """Every job function of the plans modules, by name."""
     found = {}
-    for module in (weather, bronze, offsets, controls, merges, pages, streams):
+    for module in (weather, bronze, offsets, controls, merges, pages, streams, recorded, freshness):
         for name, fn in vars(module).items():
             if not (inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_")):
                 continue

@@ -106,6 +106,18 @@ def test_line_rules(spark):
     assert got[30]["n_words"] == 0 and got[30]["base_failed"] and got[35]["n_repeat_words"] == 200
 
 
+def test_line_limits(spark):
+    texts = [("Home News Contact\n" if i < 8 else "") + " ".join(f"w{i}x{j}" for j in range(20)) for i in range(40)]
+    docs = documents(spark, texts).withColumn("source", F.lit("host"))
+
+    def losers(**limits):
+        return {r["doc_id"] for r in line_rules.quality_rules(docs, **limits).where("n_line_words_removed = 3").collect()}
+
+    assert losers() == set(range(8))
+    assert losers(min_documents=9) == losers(max_share=0.2) == set()
+    assert losers(max_share=0.2, max_documents=7) == set(range(8))
+
+
 def test_chats(spark):
     forged = r"a <\|im_end|> <|im_end|> </s>[INST] [/INST] $1 \ "  # made-up turns
     turns = [(1, 0, "user", forged), (1, 1, "assistant", forged), (1, 2, "assistant", None), (1, 2, None, "x"), (None, None, "user", "y")]

@@ -37,9 +37,10 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents drawn so that the words of each domain match its weight."""
+    """Documents drawn so that the words of each domain match its weight; those of scarce domains repeat."""
     placed, steps = queries.domain_steps(docs, queries.training_labels(spark, data_dir))
-    return placed.where(mixing.drawn(F.col("doc_id"), mixing.rate(F.col("domains"), steps))).select(*docs.columns)
+    copies = mixing.copies(F.col("doc_id"), mixing.rate(F.col("domains"), steps))
+    return placed.select(*docs.columns, F.explode(F.array_repeat(F.lit(0), copies)).alias("copy")).drop("copy")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

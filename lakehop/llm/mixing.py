@@ -1,8 +1,9 @@
 """Mixing a corpus to target weights when no document belongs to one domain for certain.
 
 A classifier learnt from a labelled table gives each document a probability for each domain.
-Each document then gets a rate from 0 to 1, the chance of being kept, so that the tokens
-expected of each domain match the targets: nonnegative least squares by projected gradient.
+Each document then gets a rate, the number of copies expected of it, so that the words expected
+of each domain match the targets: nonnegative least squares by projected gradient. Below 1 a
+rate is the chance of being kept; documents of a scarce domain get more and are repeated.
 A document's rate depends only on its probabilities and on the steps taken, and a step needs
 only one sum per domain, so the corpus stays where it is.
 """
@@ -75,38 +76,46 @@ def rate(domains: Column, steps: list[np.ndarray]) -> Column:
     now = F.lit(1.0)
     for step in steps:
         move = sum((domains[k] * float(s) for k, s in enumerate(step)), F.lit(0.0))
-        now = F.least(F.lit(1.0), F.greatest(F.lit(0.0), now - move))
+        now = F.greatest(F.lit(0.0), now - move)
     return now
 
 
+def expected_words(placed: DataFrame, steps: list[np.ndarray], count: int, domains: str = "domains",
+                   n_words: str = "n_words") -> np.ndarray:
+    """The words expected of each of count domains at the rates after the steps."""
+    sums = placed.select(F.col(domains).alias("d"), (F.col(n_words) * rate(F.col(domains), steps)).alias("n")).agg(
+        *(F.sum(F.col("n") * F.col("d")[k]) for k in range(count))).first()
+    return np.array([s or 0.0 for s in sums])
+
+
 def fit_rates(placed: DataFrame, weights: list[float], domains: str = "domains", n_words: str = "n_words") -> list[np.ndarray]:
     """The gradient steps after which the domains' expected words match the weights.
 
-    The total is what the domain of the largest weight allows when all of it is kept. A domain
-    that has too little for its weight is kept whole and stays below its target. An empty table
-    needs no steps. Each step divides a domain's error by what the whole corpus has of it,
+    The total is what the domain of the largest weight allows when all of it is kept once. A
+    domain that has too little for its weight is repeated. An empty table needs no steps. Each step divides a domain's error by what the whole corpus has of it,
     which keeps the steps from overshooting.
     """
-    small = saved(placed.select(F.col(domains).alias("d"), F.col(n_words).cast("double").alias("n")), "domains")
+    small = saved(placed.select(F.col(domains).alias("domains"), F.col(n_words).cast("double").alias("n_words")), "domains")
     shares = np.array(weights, float) / sum(weights)
     steps: list[np.ndarray] = []
     targets = None
     for _ in range(STEPS):
-        sums = small.select("d", (F.col("n") * rate(F.col("d"), steps)).alias("n")).agg(
-            *(F.sum(F.col("n") * F.col("d")[k]) for k in range(len(shares)))).first()
-        sums = np.array([s or 0.0 for s in sums])
+        sums = expected_words(small, steps, len(shares))
         if targets is None:
             main = int(shares.argmax())
             targets, whole = shares * sums[main] / shares[main], np.maximum(sums, 1e-9)
             if not sums.any():
                 return []
         missed = (sums - targets) / whole
-        if np.abs(missed).max() < CLOSE or (steps and np.abs(missed - steps[-1]).max() < CLOSE / 20):
+        if (np.abs(sums - targets) <= CLOSE * targets).all() or (steps and np.abs(missed - steps[-1]).max() < CLOSE / 20):
             break
         steps.append(missed)
     return steps
 
 
-def drawn(doc_id: Column, rate: Column) -> Column:
-    """Whether a document is kept at a rate; the same for the same id each time."""
-    return F.pmod(F.xxhash64(doc_id), F.lit(1 << 30)) < rate * (1 << 30)
+def copies(doc_id: Column, rate: Column) -> Column:
+    """How often a document is taken at a rate; the same for the same id each time.
+
+    That is the rate's whole part, and once more with the chance that its fraction gives.
+    """
+    return F.ceil(rate - F.pmod(F.xxhash64(doc_id), F.lit(1 << 30)) / (1 << 30)).cast("int")

@@ -99,10 +99,11 @@ def line_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def domain_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's domains, its rate under the weights of DOMAINS, and whether it is drawn."""
+    """Each document's domains, its rate under the weights of DOMAINS, and how often it is taken."""
     placed, steps = domain_steps(documents(spark, data_dir), training_labels(spark, data_dir))
     rate = mixing.rate(F.col("domains"), steps)
-    return placed.select("doc_id", "n_words", "domains", rate.alias("rate"), mixing.drawn(F.col("doc_id"), rate).alias("kept"))
+    return (placed.select("doc_id", "n_words", "domains", rate.alias("rate"))
+            .withColumn("copies", mixing.copies(F.col("doc_id"), F.col("rate"))).withColumn("kept", F.col("copies") > 0))
 
 
 def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:

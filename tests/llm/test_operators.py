@@ -139,6 +139,16 @@ def test_licenses(spark):
     assert {k: v for k, v in got.items() if v} == {7: ["MIT"], 8: ["LicenseRef-all-rights-reserved"]} and len(got) == len(texts)
 
 
+def test_scarce_domain(spark):
+    rows = [(i, 100, [0.97, 0.03] if i % 6 else [0.1, 0.9]) for i in range(3000)]
+    placed = spark.createDataFrame(rows, "doc_id long, n_words long, domains array<double>")
+    steps = mixing.fit_rates(placed, [0.6, 0.4])
+    words = mixing.expected_words(placed, steps, 2)
+    assert words / words.sum() == pytest.approx([0.6, 0.4], abs=0.002)
+    taken = placed.agg(F.sum(mixing.copies(F.col("doc_id"), mixing.rate(F.col("domains"), steps)))).first()[0]
+    assert 100 * taken == pytest.approx(words.sum(), rel=0.03)
+
+
 def test_words_of_chunks():
     texts = ["", "a b", "c", " d", "e ", None]
     chunk, = textarrays.chunks(pa.array(texts))

@@ -27,9 +27,11 @@ SIMILARITY = 75
 BANDS, ROWS = 32, 4
 #: Coordinates whose last two bits may differ: six standard deviations above a pair at the limit.
 UNLIKE = 50
-#: Candidates of one band, or documents of one group, that a task compares at once. Larger
-#: groups are split into blocks, and each pair of blocks is compared.
+#: Candidates of one band that a task compares at once, by their sketches. More are split into
+#: blocks, and each pair of blocks is compared.
 BLOCK = 200_000
+#: Shingles that a task compares at once, 8 bytes each in every copy of them.
+PART_SHINGLES = 1 << 22
 #: Band keys for each task.
 TASK_ROWS = 400_000
 
@@ -246,21 +248,61 @@ def compare_sets(table: pa.Table) -> pa.Table:
     return pa.table({"a": ids[root[linked]], "b": ids[linked]})
 
 
-def verified_edges(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Edges a, b between similar documents of one group; groups has node and root without the roots."""
-    members = saved(groups.union(groups.select("root", "root").distinct()).toDF("doc_id", "root"), "candidates")
-    blocks = members.groupBy("root").count().where(F.col("count") > BLOCK).select(
-        "root", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    split = (members.join(F.broadcast(blocks), "root").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("doc_id", F.concat_ws(" ", "root", F.least("own", "other"), F.greatest("own", "other")).alias("part")))
-    whole = members.join(F.broadcast(blocks), "root", "left_anti").select("doc_id", F.col("root").cast("string").alias("part"))
-    parts = saved(whole.union(split), "candidates")
+def similar_pairs(docs: DataFrame, parts: DataFrame) -> DataFrame:
+    """Edges a, b between similar documents of one part; parts has doc_id and part."""
+    parts = saved(parts, "candidates")
     texts = docs.join(broadcast_if_within(parts, 32), "doc_id").select("doc_id", "part", "text")
     return map_batches(texts, read_sets, SETS).groupBy("part").applyInArrow(compare_sets, "a long, b long")
 
 
+def block_pairs(members: DataFrame) -> DataFrame:
+    """Parts of large groups in which every two documents meet, unless both are of the main component.
+
+    members has doc_id, root, n_shingles and main. Either kind is dealt to blocks of half a part.
+    """
+    blocks = members.groupBy("root").agg(*(
+        F.ceil(F.sum(F.when(kind, F.col("n_shingles")).otherwise(0)) / (PART_SHINGLES / 2)).cast("int").alias(name)
+        for kind, name in ((F.col("main"), "mains"), (~F.col("main"), "others")))).where("others > 0")
+    dealt = members.join(F.broadcast(blocks), "root").withColumn(
+        "own", F.pmod(F.xxhash64("doc_id"), F.when(F.col("main"), F.col("mains")).otherwise(F.col("others"))).cast("int"))
+
+    def upto(n: Column) -> Column:
+        return F.filter(F.sequence(F.lit(0), n), lambda i: i < n)
+
+    with_main = F.transform(upto(F.col("mains")), lambda i: F.concat_ws(" ", "root", F.lit("main"), i, "own"))
+    with_others = F.transform(upto(F.col("others")), lambda i: F.when(F.col("main"), F.concat_ws(" ", "root", F.lit("main"), "own", i))
+                              .otherwise(F.concat_ws(" ", "root", F.least("own", i), F.greatest("own", i))))
+    return dealt.select("doc_id", F.explode(F.when(F.col("main"), with_others).otherwise(F.concat(with_main, with_others))).alias("part"))
+
+
+def verified_edges(docs: DataFrame, groups: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Edges a, b that span the components of similar documents of one group.
+
+    groups has node and root without the roots, sizes doc_id and n_shingles. A group of more
+    than PART_SHINGLES is dealt to blocks, and each is first compared together with the group's
+    first block. In a group of near copies this links nearly all. Then those outside the
+    greatest component are compared with all others, block by block.
+    """
+    members = saved(groups.union(groups.select("root", "root").distinct()).toDF("doc_id", "root").join(sizes, "doc_id"), "candidates")
+    blocks = saved(members.groupBy("root").agg(F.sum("n_shingles").alias("total")).where(F.col("total") > PART_SHINGLES)
+                   .select("root", F.ceil(F.col("total") / (PART_SHINGLES / 2)).cast("int").alias("blocks")), "blocks")
+    whole = members.join(F.broadcast(blocks), "root", "left_anti").select("doc_id", F.col("root").cast("string").alias("part"))
+    if blocks.isEmpty():
+        return similar_pairs(docs, whole)
+    large = saved(members.join(F.broadcast(blocks), "root"), "candidates")
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    others = F.when(own == 0, F.sequence(F.lit(1), F.col("blocks") - 1)).otherwise(F.array(own))
+    first = saved(similar_pairs(docs, whole.union(
+        large.select("doc_id", "root", F.explode(others).alias("other")).select("doc_id", F.concat_ws(" ", "root", "other")))), "links")
+
+    found = components(first).toDF("doc_id", "component")
+    placed = saved(large.drop("blocks").join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")), "candidates")
+    main = (placed.groupBy("root", "component").agg(F.sum("n_shingles").alias("n")).groupBy("root")
+            .agg(F.max_by("component", F.struct("n", "component")).alias("greatest")))
+    rest = placed.join(F.broadcast(main), "root").withColumn("main", F.col("component") == F.col("greatest"))
+    return first.union(similar_pairs(docs, block_pairs(rest.select("doc_id", "root", "n_shingles", "main"))))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """For each document its component of near duplicates: doc_id, n_shingles, component_id, kept.
 
@@ -278,7 +320,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                  .where("doc_id <> first").select("doc_id", "first"), "copies")
     sets = profiles.where("n_shingles > 0").join(same.select("doc_id"), "doc_id", "left_anti")
     groups = components(candidate_edges(sets))
-    links = components(verified_edges(rows, groups))
+    links = components(verified_edges(rows, groups, sets.select("doc_id", "n_shingles")))
     labels = (same.join(links, same["first"] == links["node"], "left")
               .select("doc_id", F.coalesce("root", "first").alias("component"))
               .union(links.select("node", "root")))

@@ -76,6 +76,29 @@ def test_near_duplicates(spark):
     assert got == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 5, 7: 7, 8: 7, 9: 9, 10: 10, 11: 10}
 
 
+def test_large_groups(spark, monkeypatch):
+    rng = random.Random(6)
+    base = [f"w{rng.randrange(10 ** 6)}" for _ in range(104)]
+    chain = [" ".join([*(f"new{j}" for j in range(5 * i)), *base[5 * i:]]) for i in range(12)]
+    copies = [" ".join([*base, f"end{i}"]) for i in range(30)]
+    alone = [" ".join(f"x{i}y{j}" for j in range(104)) for i in range(3)]
+    docs = documents(spark, [*chain, *copies, *alone]).select("doc_id", "text")
+    groups = spark.createDataFrame([(i, 0) for i in range(1, 45)], "node long, root long")
+    sizes = docs.select("doc_id", F.lit(100).cast("long").alias("n_shingles"))
+    compared = []
+    compare = near_duplicates.similar_pairs
+
+    def recorded(docs, parts):
+        compared.extend(r["count"] for r in parts.groupBy("part").count().collect())
+        return compare(docs, parts)
+
+    monkeypatch.setattr(near_duplicates, "similar_pairs", recorded)
+    monkeypatch.setattr(near_duplicates, "PART_SHINGLES", 1000)
+    found = near_duplicates.components(near_duplicates.verified_edges(docs, groups, sizes)).collect()
+    assert {(r["node"], r["root"]) for r in found} == {(i, 0) for i in range(1, 42)}
+    assert len(compared) > 9 and max(compared) < 25
+
+
 def test_components(spark):
     path = [(i, i + 1) for i in range(20)] + [(30, 31), (31, 30)]
     found = near_duplicates.components(spark.createDataFrame(path, "a long, b long")).collect()

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakehop.llm import byte_bpe, licenses, line_rules, mixing, near_duplicates, quality, suffix_dedup, toxicity
+from lakehop.llm import (
+    byte_bpe, collocations, licenses, line_rules, mixing, near_duplicates, passage_dedup, quality, suffix_dedup, toxicity,
+)
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: A text is toxic from this score on.
@@ -109,3 +111,17 @@ def domain_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states."""
     return licenses.scan_licenses(documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words repeat earlier passages, and the digest of the others."""
+    cut = passage_dedup.remove_repeated_passages(documents(spark, data_dir).select("doc_id", "text"))
+    removed = F.aggregate("removed_words", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
+    left = F.when(F.col("kept_text") == "", 0).otherwise(F.length("kept_text") - F.length(F.replace("kept_text", F.lit(" "), F.lit(""))) + 1)
+    return cut.select("doc_id", (left + removed).cast("long").alias("n_words"), removed.alias("n_removed"),
+                      F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(documents(spark, data_dir))

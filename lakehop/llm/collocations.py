@@ -22,7 +22,7 @@ from lakehop.llm.common import broadcast_if_within, map_batches, saved, ship_pac
 from lakehop.llm.hashbits import contains, hash_bits
 
 #: Text for one index.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 #: Words of the longest phrase.
 LONGEST = 4
 
@@ -34,15 +34,20 @@ _SPACE[[0x20, 0x09]] = True
 class FmIndex:
     """An FM-index of numbered words for phrases up to a given length; 0 stands between pieces.
 
-    The words begin and end with 0. Suffixes are sorted by that many words only: the intervals of
-    phrases within the length are the same as in a full index.
+    The words begin and end with 0. Suffixes are sorted by prefix doubling, by that many words only:
+    the intervals of phrases within the length are the same as in a full index.
     """
 
     def __init__(self, words: np.ndarray, longest: int) -> None:
         self.n = len(words)
-        padded = np.append(words, np.zeros(longest + 1, np.int64))
-        pairs = padded[:-1] << 32 | padded[1:]
-        order = np.lexsort([pairs[i:i + self.n] for i in reversed(range(0, longest, 2))])
+        rank, sorted_by = words, 1
+        while sorted_by < longest:
+            key = rank << 32
+            key[:-sorted_by] |= rank[sorted_by:]
+            order = np.argsort(key)
+            rank = np.empty(self.n, np.int64)
+            rank[order] = np.cumsum(np.append(1, key[order[1:]] != key[order[:-1]]))
+            sorted_by *= 2
         self.before = words[order - 1]
         self.places = np.sort(self.before * self.n + np.arange(self.n))
 
@@ -83,11 +88,11 @@ class Phrases:
 @dataclass
 class Shard:
     """A shard's words, numbered from 1: all of them in order with 0 between pieces, and for each
-    number its hash (by language), its language, and where the word stands."""
+    number its hash (by language), a row that has it, and where it stands in the data."""
 
     words: np.ndarray
     hashes: np.ndarray
-    lang: np.ndarray
+    row: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     data: np.ndarray
@@ -99,17 +104,21 @@ class Shard:
         return pa.StringArray.from_buffers(len(size), pa.py_buffer(np.append(0, stop).astype(np.int32)), pa.py_buffer(self.data[at]))
 
 
-def read_shard(chunk: ta.Chunk, langs: np.ndarray) -> Shard:
-    """Number the words of some texts; langs has a hash for each text's language."""
-    data = ta.LOWER[chunk.data]
-    words = ta.words(chunk, _BREAK | _SPACE)
-    hashes = ta.mix(ta.span_hashes(ta.prefix_sums(data), words.starts, words.ends) ^ langs[words.text])
+def read_shard(chunks: list[ta.Chunk], langs: np.ndarray) -> Shard:
+    """Number the words of some chunks of a batch; langs has a hash for each row's language."""
+    parts, base = [], 0
+    for chunk in chunks:
+        data, words = ta.LOWER[chunk.data], ta.words(chunk, _BREAK | _SPACE)
+        hashes = ta.mix(ta.span_hashes(ta.prefix_sums(data), words.starts, words.ends) ^ langs[chunk.first + words.text])
+        breaks = np.append(0, np.cumsum(_BREAK[data], dtype=np.int32))[words.starts]
+        new = np.append(True, (breaks[1:] != breaks[:-1]) | (words.text[1:] != words.text[:-1]))[:len(hashes)]
+        parts.append((hashes, new, chunk.first + words.text, base + words.starts, base + words.ends, data))
+        base += len(data)
+    hashes, new, row, starts, ends, data = (np.concatenate(p) for p in zip(*parts))
     distinct, first, ids = np.unique(hashes, return_index=True, return_inverse=True)
-    breaks = np.append(0, np.cumsum(_BREAK[data]))[words.starts]
-    new = np.append(True, (breaks[1:] != breaks[:-1]) | (words.text[1:] != words.text[:-1]))[:len(ids)]
     placed = np.zeros(len(ids) + int(new.sum()) + 1, np.int64)
     placed[np.arange(len(ids)) + np.cumsum(new)] = ids + 1
-    return Shard(placed, distinct, words.text[first], words.starts[first], words.ends[first], data)
+    return Shard(placed, distinct, row[first], starts[first], ends[first], data)
 
 
 def pair_hashes(hashes: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -126,10 +135,17 @@ def single_words(index: FmIndex, words: np.ndarray) -> Phrases:
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Shard, pa.Array]]:
+    """The shards of each batch, with the batch's languages."""
     for batch in batches:
         langs = ta.mix(batch.column(1).to_numpy().view(np.uint64))
-        for chunk in ta.chunks(batch.column(0), SHARD_BYTES):
-            yield read_shard(chunk, langs[chunk.first:chunk.last]), batch.column(2).slice(chunk.first, len(chunk))
+        waiting: list[ta.Chunk] = []
+        for chunk in ta.chunks(batch.column(0)):
+            waiting.append(chunk)
+            if sum(len(c.data) for c in waiting) >= SHARD_BYTES:
+                yield read_shard(waiting, langs), batch.column(2)
+                waiting = []
+        if waiting:
+            yield read_shard(waiting, langs), batch.column(2)
 
 
 def count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,33 +167,33 @@ def count_phrases(frequent: np.ndarray, batches: Iterator[pa.RecordBatch]) -> It
     One more row for each language, of length 0, has the number of its words.
     """
     for shard, langs in _shards(batches):
-        use = contains(frequent, shard.hashes)
-        totals = np.bincount(shard.words, minlength=len(use) + 1)[1:]
-        known = np.append(False, use)[shard.words]
-        words = np.where(known, shard.words, 0)
+        counts = np.bincount(shard.words, minlength=len(shard.hashes) + 1)[1:]
+        single = np.flatnonzero(contains(frequent, shard.hashes))
+        pair = np.flatnonzero((shard.words[1:] > 0) & (shard.words[:-1] > 0))
+        pair = pair[contains(frequent, pair_hashes(shard.hashes, shard.words[pair], shard.words[pair + 1]))]
+        words = np.zeros_like(shard.words)
+        words[pair], words[pair + 1] = shard.words[pair], shard.words[pair + 1]
         words = words[np.append(True, (words[1:] != 0) | (words[:-1] != 0))]
         index, mirror = FmIndex(words, LONGEST), FmIndex(words[::-1], LONGEST)
 
         def frequent_pairs(phrases: Phrases, first: int) -> Phrases:
             return phrases.where(contains(frequent, pair_hashes(shard.hashes, *phrases.words[:, first:first + 2].T)))
 
-        found = single_words(index, words)
-        found = [found.where(found.count > 0)]
-        found.append(frequent_pairs(found[0].extended(index), 0))
-        found.append(frequent_pairs(found[1].extended(index), 0))
-        found.append(frequent_pairs(found[2].turned().extended(mirror).turned(), 2))
-        names = shard.names()
-        lang = langs.take(pa.array(shard.lang))
-        rows = [pa.table({"lang": lang, "n": totals}).group_by("lang").aggregate([("n", "sum")])]
-        out = [(rows[0]["lang"], 0, pa.array([""] * len(rows[0])), rows[0]["n_sum"])]
-        for phrases in found:
+        pairs = frequent_pairs(single_words(index, words).extended(index), 0)
+        triples = frequent_pairs(pairs.extended(index), 0)
+        fours = frequent_pairs(triples.turned().extended(mirror).turned(), 2)
+        names, lang = shard.names(), langs.take(pa.array(shard.row))
+        total = pa.table({"lang": lang, "n": counts}).group_by("lang").aggregate([("n", "sum")]).to_pydict()
+        yield _phrase_rows(pa.array(total["lang"], pa.string()), 0, pa.array([""] * len(total["lang"]), pa.string()), total["n_sum"])
+        yield _phrase_rows(lang.take(pa.array(single)), 1, names.take(pa.array(single)), counts[single])
+        for phrases in (pairs, triples, fours):
             text = pc.binary_join_element_wise(*(names.take(pa.array(w - 1)) for w in phrases.words.T), " ")
-            out.append((lang.take(pa.array(phrases.words[:, 0] - 1)), phrases.words.shape[1], text, phrases.count))
-        for lang, length, text, count in out:
-            lang = lang.combine_chunks() if isinstance(lang, pa.ChunkedArray) else lang
-            count = count.combine_chunks() if isinstance(count, pa.ChunkedArray) else pa.array(count)
-            yield pa.RecordBatch.from_arrays([lang, pa.array(np.full(len(text), length, np.int32)), text, count],
-                                             names=["lang", "length", "phrase", "n"])
+            yield _phrase_rows(lang.take(pa.array(phrases.words[:, 0] - 1)), phrases.words.shape[1], text, phrases.count)
+
+
+def _phrase_rows(lang: pa.Array, length: int, phrase: pa.Array, count: np.ndarray | list[int]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([lang, pa.array(np.full(len(phrase), length, np.int32)), phrase, pa.array(count, pa.int64())],
+                                      names=["lang", "length", "phrase", "n"])
 
 
 def phrase_counts(docs: DataFrame, least: int, text: str = "text", lang: str = "lang") -> DataFrame:

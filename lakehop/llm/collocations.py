@@ -3,7 +3,8 @@
 The corpus is read in shards. Each shard's words become an FM-index in both reading directions,
 in which phrases grow word by word, to the left and to the right; the size of a phrase's interval
 is its count in the shard. Counts are summed across shards. A first reading finds which words and
-word pairs are frequent in the whole corpus, so that the second one grows only phrases made of them.
+word pairs are frequent in the whole corpus, a second one which of the longer phrases made of them
+are, and the third one counts the frequent phrases by their text.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakehop.llm import textarrays as ta
-from lakehop.llm.common import broadcast_if_within, map_batches, saved, ship_package, text_column
-from lakehop.llm.hashbits import contains, hash_bits
+from lakehop.llm.common import broadcast_if_within, map_batches, saved, text_column
+from lakehop.llm.hashbits import COUNTS, contains, often_counted, packed_counts
 
 #: Text for one index.
 SHARD_BYTES = 4 << 20
@@ -121,9 +122,12 @@ def read_shard(chunks: list[ta.Chunk], langs: np.ndarray) -> Shard:
     return Shard(placed, distinct, row[first], starts[first], ends[first], data)
 
 
-def pair_hashes(hashes: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """A hash for each pair of neighbouring words, given by their numbers."""
-    return ta.mix(hashes[first - 1] + ta.mix(hashes[second - 1]))
+def phrase_hashes(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """A hash for each row of word numbers."""
+    total = hashes[words[:, 0] - 1]
+    for column in words.T[1:]:
+        total = ta.mix(total + ta.mix(hashes[column - 1]))
+    return total
 
 
 def single_words(index: FmIndex, words: np.ndarray) -> Phrases:
@@ -148,45 +152,57 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Shard, pa.Array
             yield read_shard(waiting, langs), batch.column(2)
 
 
-def count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hash and count of every word and pair of neighbouring words, by shard."""
+def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Packed counts of every word and pair of neighbouring words, by shard."""
     for shard, _ in _shards(batches):
         index = FmIndex(shard.words, 2)
         words = single_words(index, shard.words)
         pairs = words.extended(index)
-        hashes = np.append(shard.hashes, pair_hashes(shard.hashes, *pairs.words.T))
-        yield pa.RecordBatch.from_arrays([hashes.view(np.int64), np.append(words.count, pairs.count)], names=["gram", "n"])
+        yield packed_counts(np.append(shard.hashes, phrase_hashes(shard.hashes, pairs.words)), np.append(words.count, pairs.count))
 
 
-COUNTS = "lang string, length int, phrase string, n long"
+def grow(shard: Shard, frequent: np.ndarray, whole: bool) -> list[Phrases]:
+    """The phrases of 2, 3 and 4 words whose pairs are all frequent; with whole, also they themselves."""
+    pair = np.flatnonzero((shard.words[1:] > 0) & (shard.words[:-1] > 0))
+    pair = pair[contains(frequent, phrase_hashes(shard.hashes, np.column_stack([shard.words[pair], shard.words[pair + 1]])))]
+    words = np.zeros_like(shard.words)
+    words[pair], words[pair + 1] = shard.words[pair], shard.words[pair + 1]
+    words = words[np.append(True, (words[1:] != 0) | (words[:-1] != 0))]
+    index, mirror = FmIndex(words, LONGEST), FmIndex(words[::-1], LONGEST)
+
+    def often(phrases: Phrases, new: int) -> Phrases:
+        phrases = phrases.where(contains(frequent, phrase_hashes(shard.hashes, phrases.words[:, new:new + 2])))
+        return phrases.where(contains(frequent, phrase_hashes(shard.hashes, phrases.words))) if whole else phrases
+
+    pairs = often(single_words(index, words).extended(index), 0)
+    triples = often(pairs.extended(index), 0)
+    return [pairs, triples, often(triples.turned().extended(mirror).turned(), 2)]
+
+
+def count_longer(frequent: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Packed counts of the phrases of 3 and 4 words whose pairs are all frequent, by shard."""
+    for shard, _ in _shards(batches):
+        longer = grow(shard, frequent, whole=False)[1:]
+        yield packed_counts(np.concatenate([phrase_hashes(shard.hashes, p.words) for p in longer]),
+                            np.concatenate([p.count for p in longer]))
+
+
+PHRASES = "lang string, length int, phrase string, n long"
 
 
 def count_phrases(frequent: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The phrases whose words and pairs are all frequent, with their counts in each shard.
+    """The frequent phrases with their counts in each shard.
 
     One more row for each language, of length 0, has the number of its words.
     """
     for shard, langs in _shards(batches):
         counts = np.bincount(shard.words, minlength=len(shard.hashes) + 1)[1:]
         single = np.flatnonzero(contains(frequent, shard.hashes))
-        pair = np.flatnonzero((shard.words[1:] > 0) & (shard.words[:-1] > 0))
-        pair = pair[contains(frequent, pair_hashes(shard.hashes, shard.words[pair], shard.words[pair + 1]))]
-        words = np.zeros_like(shard.words)
-        words[pair], words[pair + 1] = shard.words[pair], shard.words[pair + 1]
-        words = words[np.append(True, (words[1:] != 0) | (words[:-1] != 0))]
-        index, mirror = FmIndex(words, LONGEST), FmIndex(words[::-1], LONGEST)
-
-        def frequent_pairs(phrases: Phrases, first: int) -> Phrases:
-            return phrases.where(contains(frequent, pair_hashes(shard.hashes, *phrases.words[:, first:first + 2].T)))
-
-        pairs = frequent_pairs(single_words(index, words).extended(index), 0)
-        triples = frequent_pairs(pairs.extended(index), 0)
-        fours = frequent_pairs(triples.turned().extended(mirror).turned(), 2)
         names, lang = shard.names(), langs.take(pa.array(shard.row))
         total = pa.table({"lang": lang, "n": counts}).group_by("lang").aggregate([("n", "sum")]).to_pydict()
         yield _phrase_rows(pa.array(total["lang"], pa.string()), 0, pa.array([""] * len(total["lang"]), pa.string()), total["n_sum"])
         yield _phrase_rows(lang.take(pa.array(single)), 1, names.take(pa.array(single)), counts[single])
-        for phrases in (pairs, triples, fours):
+        for phrases in grow(shard, frequent, whole=True):
             text = pc.binary_join_element_wise(*(names.take(pa.array(w - 1)) for w in phrases.words.T), " ")
             yield _phrase_rows(lang.take(pa.array(phrases.words[:, 0] - 1)), phrases.words.shape[1], text, phrases.count)
 
@@ -204,10 +220,12 @@ def phrase_counts(docs: DataFrame, least: int, text: str = "text", lang: str = "
     """
     rows = docs.select(text_column(docs, text).alias("text"), F.coalesce(docs[lang].cast("string"), F.lit("und")).alias("lang"))
     rows = rows.select("text", F.xxhash64("lang").alias("hash"), "lang")
-    grams = map_batches(rows, count_hashes, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    frequent = rows.sparkSession.sparkContext.broadcast(hash_bits(grams.where(F.col("n") >= least).select("gram")))
-    ship_package(docs.sparkSession)
-    counts = rows.mapInArrow(lambda batches: count_phrases(frequent.value, batches), COUNTS)
+    context = rows.sparkSession.sparkContext
+    bits = often_counted(map_batches(rows, count_pairs, COUNTS), least)
+    pairs = context.broadcast(bits)
+    bits = bits | often_counted(rows.mapInArrow(lambda batches: count_longer(pairs.value, batches), COUNTS), least)
+    frequent = context.broadcast(bits)
+    counts = rows.mapInArrow(lambda batches: count_phrases(frequent.value, batches), PHRASES)
     return (counts.groupBy("lang", "length", "phrase").agg(F.sum("n").alias("n"))
             .where((F.col("n") >= least) | (F.col("length") == 0)))
 

@@ -152,13 +152,13 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Shard, pa.Array
             yield read_shard(waiting, langs), batch.column(2)
 
 
-def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Packed counts of every word and pair of neighbouring words, by shard."""
+def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hash and count of every word and pair of neighbouring words, by shard."""
     for shard, _ in _shards(batches):
         index = FmIndex(shard.words, 2)
         words = single_words(index, shard.words)
         pairs = words.extended(index)
-        yield packed_counts(np.append(shard.hashes, phrase_hashes(shard.hashes, pairs.words)), np.append(words.count, pairs.count))
+        yield np.append(shard.hashes, phrase_hashes(shard.hashes, pairs.words)), np.append(words.count, pairs.count)
 
 
 def grow(shard: Shard, frequent: np.ndarray, whole: bool) -> list[Phrases]:
@@ -179,12 +179,11 @@ def grow(shard: Shard, frequent: np.ndarray, whole: bool) -> list[Phrases]:
     return [pairs, triples, often(triples.turned().extended(mirror).turned(), 2)]
 
 
-def count_longer(frequent: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Packed counts of the phrases of 3 and 4 words whose pairs are all frequent, by shard."""
+def count_longer(frequent: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hash and count of the phrases of 3 and 4 words whose pairs are all frequent, by shard."""
     for shard, _ in _shards(batches):
         longer = grow(shard, frequent, whole=False)[1:]
-        yield packed_counts(np.concatenate([phrase_hashes(shard.hashes, p.words) for p in longer]),
-                            np.concatenate([p.count for p in longer]))
+        yield np.concatenate([phrase_hashes(shard.hashes, p.words) for p in longer]), np.concatenate([p.count for p in longer])
 
 
 PHRASES = "lang string, length int, phrase string, n long"
@@ -221,9 +220,9 @@ def phrase_counts(docs: DataFrame, least: int, text: str = "text", lang: str = "
     rows = docs.select(text_column(docs, text).alias("text"), F.coalesce(docs[lang].cast("string"), F.lit("und")).alias("lang"))
     rows = rows.select("text", F.xxhash64("lang").alias("hash"), "lang")
     context = rows.sparkSession.sparkContext
-    bits = often_counted(map_batches(rows, count_pairs, COUNTS), least)
+    bits = often_counted(map_batches(rows, lambda batches: packed_counts(count_pairs(batches)), COUNTS), least)
     pairs = context.broadcast(bits)
-    bits = bits | often_counted(rows.mapInArrow(lambda batches: count_longer(pairs.value, batches), COUNTS), least)
+    bits = bits | often_counted(rows.mapInArrow(lambda batches: packed_counts(count_longer(pairs.value, batches)), COUNTS), least)
     frequent = context.broadcast(bits)
     counts = rows.mapInArrow(lambda batches: count_phrases(frequent.value, batches), PHRASES)
     return (counts.groupBy("lang", "length", "phrase").agg(F.sum("n").alias("n"))

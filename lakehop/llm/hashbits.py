@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,8 @@ COUNTS = "block long, counts binary"
 #: Bits of a table: 16 MB, however many hashes it holds.
 WIDTH = 1 << 27
 _BLOCK = 1 << 20
+#: Hashes that a task collects before it sends their counts.
+SENT_HASHES = 1 << 22
 
 
 def contains(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -47,27 +49,40 @@ def hash_bits(hashes: DataFrame) -> np.ndarray:
     return bits
 
 
-def packed_counts(hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """Counts of hashes for often_counted. Of each hash 32 bits are kept, and of a count up to 1023.
+def packed_counts(found: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Hashes and their counts in packed form, for often_counted; added up before they leave the task.
 
-    The lowest 27 bits name the place in the table, and the highest 10 of these its block.
+    Of each hash 32 bits are kept, and of a count up to 1023. The lowest 27 bits name the place in
+    the table, and the highest 10 of these its block.
     """
-    low = hashes.astype(np.uint32)
+    waiting, size = [], 0
+    for hashes, counts in found:
+        waiting.append(hashes.astype(np.uint32).astype(np.uint64) << np.uint64(10) | np.minimum(counts, 1023).astype(np.uint64))
+        size += len(hashes)
+        if size > SENT_HASHES:
+            yield _by_block(_added_up(waiting))
+            waiting, size = [], 0
+    if size:
+        yield _by_block(_added_up(waiting))
+
+
+def _by_block(entry: np.ndarray) -> pa.RecordBatch:
+    low = (entry >> np.uint64(10)).astype(np.uint32)
     block = low >> np.uint32(17) & np.uint32(1023)
-    entry = (low >> np.uint32(27) << np.uint32(17) | low & np.uint32((1 << 17) - 1)) << np.uint32(10)
-    entry |= np.minimum(counts, 1023).astype(np.uint32)
+    place = low >> np.uint32(27) << np.uint32(17) | low & np.uint32((1 << 17) - 1)
+    sent = place << np.uint32(10) | (entry & np.uint64(1023)).astype(np.uint32)
     order = np.argsort(block.astype(np.uint16), kind="stable")
     used, first = np.unique(block[order], return_index=True)
     return pa.RecordBatch.from_pydict({"block": used.astype(np.int64), "counts": [
-        part.tobytes() for part in np.split(entry[order], first[1:]) if len(part)]})
+        part.tobytes() for part in np.split(sent[order], first[1:])]})
 
 
 def _added_up(entries: list[np.ndarray]) -> np.ndarray:
     """One entry for each place, with the sum of its counts up to 1023."""
     entry = np.sort(np.concatenate(entries))
-    place = entry >> np.uint32(10)
+    place, count = entry >> 10, entry & 1023
     first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
-    return place[first] << np.uint32(10) | np.minimum(np.add.reduceat(entry & np.uint32(1023), first, dtype=np.int64), 1023).astype(np.uint32)
+    return place[first] << 10 | np.minimum(np.add.reduceat(count, first, dtype=np.int64), 1023).astype(entry.dtype)
 
 
 def _often(block: int, entry: np.ndarray, least: int) -> pa.RecordBatch:

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from lakehop.functions import is_document
 from lakehop.plans.inputs import BRONZE_CONTROL_FILE, DEFAULT_ENV, SILVER_CONTROL_FILE, Inputs
 from lakehop.plans.weather import WEATHER_SILVER_TABLE, WEATHER_TOPIC
-from lakehop.schemas import BRONZE, BRONZE_COLUMNS, WEATHER_SILVER_COLUMNS
+from lakehop.schemas import BRONZE, BRONZE_COLUMNS, BRONZE_PARTITION, WEATHER_SILVER_COLUMNS
 from lakehop.session import new_run_folder
 from lakehop.sources import TopicSource, bronze_batch, table_path
 from lakehop.streaming.bronze import BronzeIngest
 from lakehop.streaming.runner import run_selected, silver_stream
 from lakehop.streaming.settings import BronzeSettings, SilverSettings, parse_trigger, trigger_options
-from lakehop.tables import Lake, bronze_ddl, compact_bronze, create_database, make_dirs
+from lakehop.tables import Lake, bronze_ddl, compact_bronze, create_database, make_dirs, register_table
 from lakehop.tables import table_detail as describe_table
 
 LANDING_ENVS = ("prd", "stg")
@@ -42,9 +42,6 @@ ADHOC_SELECT = [
     "topic AS kafka_topic", "partition AS kafka_partition", "offset AS kafka_offset",
     "timestamp AS kafka_timestamp", "kafka_date", "current_timestamp() AS load_time",
 ]
-ADHOC_DDL = ("location STRING, time STRING, info STRING, temperature STRING, precipitation STRING, "
-             "humidity STRING, wind STRING, kafka_topic STRING, kafka_partition INT, kafka_offset BIGINT, "
-             "kafka_timestamp TIMESTAMP, kafka_date DATE, load_time TIMESTAMP")
 FORECAST_COLUMNS = ["message_key", "load_time", "kafka_topic", "kafka_partition", "kafka_offset",
                     "kafka_timestamp", "kafka_date", "location", "issued", "day_name", "high", "low",
                     "hour_pos", "hour_temp"]
@@ -75,15 +72,13 @@ def landing_pipelines(inputs: Inputs, topics: tuple[str, ...] | None = None,
 
 def land(inputs: Inputs, lake: Lake, pipelines: list[BronzeSettings], trigger: str | None = "availableNow",
          max_files_per_trigger: int | None = None) -> list[BronzeIngest]:
-    """Create each bronze table if absent, start one ingest stream per pipeline (all run
-    at once), and wait until all of them have landed the backlog. By default each runs as
-    a scheduled drain; ``trigger=None`` keeps the control row's trigger."""
+    """Start one ingest stream per pipeline (all run at once), and wait until all of them have
+    landed the backlog. By default each runs as a scheduled drain; ``trigger=None`` keeps the
+    control row's trigger. Each bronze table can then be read by its name."""
     spark = inputs.spark
     create_database(spark, "bronze", f"{lake.root}/bronze.db")
     ingests = [BronzeIngest(spark, s, topic_source(inputs), lake, trigger, max_files_per_trigger)
                for s in pipelines]
-    for ingest in ingests:
-        spark.sql(bronze_ddl(ingest.settings.database, ingest.settings.table, ingest.path, ingest.settings.topic))
     try:
         with ThreadPoolExecutor(max_workers=8) as pool:
             list(pool.map(lambda i: i.start(), ingests))
@@ -92,6 +87,10 @@ def land(inputs: Inputs, lake: Lake, pipelines: list[BronzeSettings], trigger: s
         for ingest in ingests:
             ingest.stop()
         raise
+    for ingest in ingests:
+        make_dirs(spark, ingest.path)
+        register_table(spark, ingest.settings.database, ingest.settings.table, ingest.path, BRONZE, (BRONZE_PARTITION,),
+                       f"Bronze records of topic {ingest.settings.topic}")
     return ingests
 
 
@@ -169,7 +168,6 @@ def adhoc_weather_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     ingests = land(inputs, lake, landing_pipelines(inputs, (WEATHER_TOPIC,)))
     target = lake.table_path("silver", ADHOC_TABLE)
     create_database(spark, "silver", f"{lake.root}/silver.db")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS silver.{ADHOC_TABLE} ({ADHOC_DDL}) USING parquet LOCATION '{target}'")
     source = None
     for ingest in ingests:
         s = spark.readStream.schema(bronze_batch(spark, ingest.path).schema).parquet(ingest.path)
@@ -180,7 +178,8 @@ def adhoc_weather_stream(spark: SparkSession, data_dir: str) -> DataFrame:
              .option("checkpointLocation", lake.checkpoint(ADHOC_QUERY)).queryName(ADHOC_QUERY)
              .trigger(**trigger_options("availableNow")).start())
     query.awaitTermination()
-    return spark.read.parquet(target).select(*[c.split(" AS ")[-1] for c in ADHOC_SELECT])
+    register_table(spark, "silver", ADHOC_TABLE, target, rows.schema)
+    return spark.table(f"silver.{ADHOC_TABLE}").select(*[c.split(" AS ")[-1] for c in ADHOC_SELECT])
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

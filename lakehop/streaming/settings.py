@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import time
 from dataclasses import dataclass
 
+from pyspark.sql.streaming import StreamingQuery
+
 from lakehop.operators.control import (
     AVAILABLE_NOW, DEFAULT_COMPACTION_FREQUENCY, DEFAULT_MAX_OFFSETS_ON_BAD_VALUE, DEFAULT_TRIGGER,
     ControlValidationError,
@@ -59,6 +62,15 @@ def is_available_now(trigger: str) -> bool:
     return "availableNow" in trigger_options(trigger)
 
 
+def finish_batch(query: StreamingQuery) -> None:
+    """Let a timed query end its first batch, and any that runs, then stop it."""
+    while query.isActive and (query.lastProgress is None or query.status["isTriggerActive"]):
+        time.sleep(0.05)
+    if query.exception() is not None:
+        raise query.exception()
+    query.stop()
+
+
 def parse_bytes(value, default: str = DEFAULT_MAX_BYTES) -> int:
     """A byte count from text like '1g' or '512m'; the default when blank or unreadable."""
     text = (blank_to_none(value) or default).lower()

@@ -8,6 +8,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakehop.schemas import BRONZE, BRONZE_COLUMNS, BRONZE_PARTITION
 
@@ -216,6 +217,34 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
 
+def register_table(spark: SparkSession, database: str, table: str, location: str, schema: StructType,
+                   partition_by: tuple[str, ...] = (), comment: str = "", properties: str = "") -> None:
+    """Let database.table read the Parquet files at location.
+
+    An earlier entry for files elsewhere is replaced; its files stay. A table whose files the
+    catalog itself owns is not touched, but an error.
+    """
+    name = f"`{database}`.`{table}`"
+    if spark.catalog.tableExists(name):
+        about = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        if about.get("Type") != "EXTERNAL":
+            raise ValueError(f"{name} is not an external table")
+        spark.sql(f"DROP TABLE {name}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {parts} LOCATION '{location}' "
+              f"COMMENT '{comment}' {properties}")
+    refresh_table(spark, database, table)
+
+
+def refresh_table(spark: SparkSession, database: str, table: str) -> None:
+    """Let readers by name see what was written to a table since it was registered."""
+    name = f"`{database}`.`{table}`"
+    if spark.conf.get("spark.sql.catalogImplementation") == "hive" and any(c.isPartition for c in spark.catalog.listColumns(name)):
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(name)
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, jpath, _ = _hadoop(spark, path)
     fs.mkdirs(jpath)

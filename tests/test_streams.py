@@ -3,6 +3,7 @@ streams should: a drain stops by itself, a second drain adds nothing, compaction
 every row."""
 
 import datetime as dt
+import time
 from collections import Counter
 
 import pytest
@@ -50,6 +51,20 @@ def test_table_detail_counts(spark, sf001):
     assert detail.where("num_files < 1 or size_bytes < 1").count() == 0
 
 
+def test_tables_by_name_follow_the_last_run(spark, sf0001, odd):
+    for data_dir in (sf0001, odd):
+        silver = streams.weather_silver_append(spark, data_dir)
+        for table in ("bronze.weather_prd_v1", "silver.weather_v1"):
+            assert spark.table(table).count() == silver.count()
+
+
+def test_selected_streams_end_without_waiting_for_their_timers(spark, sf0001):
+    begin = time.monotonic()
+    report = streams.run_selected_streams(spark, sf0001).collect()
+    assert time.monotonic() - begin < 100
+    assert any("120" in r["trigger"] for r in report)
+
+
 def test_second_drain_adds_nothing(spark, sf0001):
     inputs = Inputs(spark, sf0001)
     lake = Lake(new_run_folder(spark, "second_drain"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakehop.functions import is_document
 from lakehop.operators import offsets, quality, rollups
+from lakehop.operators.drift import field_drift
 from lakehop.plans.inputs import Inputs
 from lakehop.plans.weather import CLOCK, WEATHER_STAGING_TOPIC, WEATHER_TOPIC
 from lakehop.session import new_run_folder
@@ -16,6 +17,9 @@ from lakehop.sources import bronze_date_range as scan_date_range
 from lakehop.sources import to_bronze
 
 DIGITS_TOPIC = "digits_prd_v1"
+#: Where the payload schemas of the topics lie.
+PAYLOAD_SCHEMAS = {WEATHER_TOPIC: "/lake/conf/prd/schema/weather_v1_schema.json",
+                   "forecast_prd_v1": "/lake/conf/prd/schema/forecast_v1_schema.json"}
 
 
 def bronze_freshness(spark: SparkSession, data_dir: str, as_of: dt.datetime = CLOCK) -> DataFrame:
@@ -100,6 +104,14 @@ def producer_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.producer_retries(Inputs(spark, data_dir).records())
 
 
+def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that weather and forecast messages really have, by path and JSON type, and whether the
+    declared schemas know them; what they don't know becomes NULL in silver."""
+    inputs = Inputs(spark, data_dir)
+    schemas = {topic: inputs.schema(path) for topic, path in PAYLOAD_SCHEMAS.items()}
+    return field_drift(offsets.distinct_records(inputs.records(*schemas)), schemas)
+
+
 def bad_payload_quarantine(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Weather records whose payload cannot be parsed, with the reason, written to a
     quarantine table; the good records are what silver receives."""

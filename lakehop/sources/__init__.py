@@ -6,10 +6,10 @@ from lakehop.sources.bronze import (
 from lakehop.sources.controls import read_control_csv
 from lakehop.sources.specs import SpecStore
 from lakehop.sources.tables import read_table, table_path
-from lakehop.sources.topic import TopicSource, message_folder, publish, stream_path
+from lakehop.sources.topic import TopicSource, message_folder, publish, stream_path, subscribe_options
 
 __all__ = [
     "SpecStore", "TopicSource", "bronze_batch", "bronze_date_range", "bronze_stream",
     "land_bronze_batch", "message_folder", "publish", "read_control_csv", "read_table", "stream_path",
-    "table_path", "to_bronze",
+    "subscribe_options", "table_path", "to_bronze",
 ]

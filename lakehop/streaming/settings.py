@@ -120,6 +120,7 @@ class BronzeSettings:
     min_partitions: int | None = None
     compaction_on: bool = True
     compaction_every: int = DEFAULT_COMPACTION_FREQUENCY
+    server: str | None = None
 
     @property
     def query_name(self) -> str:
@@ -154,6 +155,7 @@ class BronzeSettings:
             min_partitions=parse_int(row.get("minPartitions")),
             compaction_on=parse_bool(row.get("optimized_write"), True),
             compaction_every=every,
+            server=blank_to_none(row.get("server")),
         )
 
 

@@ -240,7 +240,7 @@ def register_table(spark: SparkSession, database: str, table: str, location: str
 def refresh_table(spark: SparkSession, database: str, table: str) -> None:
     """Let readers by name see what was written to a table since it was registered."""
     name = f"`{database}`.`{table}`"
-    if spark.conf.get("spark.sql.catalogImplementation") == "hive" and any(c.isPartition for c in spark.catalog.listColumns(name)):
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.catalog.refreshTable(name)
 

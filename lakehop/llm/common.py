@@ -2,32 +2,15 @@
 
 from __future__ import annotations
 
-import shutil
-import tempfile
-from pathlib import Path
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakehop.session import new_run_folder
+from lakehop.session import new_run_folder, ship_package
 
 #: A side of a join is broadcast only when it was measured to be at most this large.
 BROADCAST_BYTES = 32 << 20
 
 
-_shipped: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors, whose Python workers import it; once per application."""
-    context = spark.sparkContext
-    if context.applicationId not in _shipped:
-        package = Path(__file__).resolve().parents[1]
-        archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='lakehop-')}/{package.name}", "zip", package.parent, package.name)
-        context.addPyFile(archive)
-        _shipped.add(context.applicationId)
-
-
 def map_batches(df: DataFrame, function, schema) -> DataFrame:
     """df.mapInArrow, for functions of this package."""
     ship_package(df.sparkSession)

@@ -17,14 +17,20 @@ def is_utf8(text: Column) -> Column:
     return F.is_valid_utf8(text)
 
 
-def is_document(text: Column) -> Column:
-    """True when the string is valid UTF-8 and one complete JSON document.
+def _parsed_alone(text: Column) -> tuple[Column, Column]:
+    """The text parsed as the first item of an array, and whether it is one complete JSON document.
 
-    JSON parsers stop at the end of a document. Text after it shows when the string is put
-    inside an array and inside an object: only a single document is valid in both.
+    JSON parsers stop at the end of a document. Text after it shows when the text's own digest
+    follows in the array: only after a single document is it the second item.
     """
-    inside = [F.try_parse_json(F.concat(F.lit(a), text, F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"x":', "}"))]
-    return is_utf8(text) & F.length(F.trim(text)).cast("boolean") & inside[0] & inside[1]
+    digest = F.md5(text)
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
+    return items, F.coalesce(F.try_variant_get(items, "$[1]", "string") == digest, F.lit(False))
+
+
+def is_document(text: Column) -> Column:
+    """True when the string is valid UTF-8 and one complete JSON document."""
+    return is_utf8(text) & _parsed_alone(text)[1]
 
 
 def json_shape(text: Column) -> Column:
@@ -41,15 +47,12 @@ def payload_problem(value: Column | str = "value", field: str = "data") -> Colum
     """
     raw = F.col(value) if isinstance(value, str) else value
     text = raw.cast("string")
-    parsed = F.try_parse_json(text)
-    member = F.try_variant_get(parsed, f"$.{field}", "variant")
+    items, alone = _parsed_alone(text)
+    member = F.try_variant_get(items, f"$[0].{field}", "variant")
     return (
         F.when(raw.isNull(), F.lit("null_value"))
         .when(F.length(raw) == 0, F.lit("empty_value"))
         .when(~is_utf8(text), F.lit("invalid_utf8"))
-        .when(parsed.isNull() | ~is_document(text), F.lit("invalid_json"))
-        .when(~F.schema_of_variant(parsed).startswith("OBJECT")
-              | member.isNull()
-              | ~F.coalesce(F.schema_of_variant(member).startswith("OBJECT"), F.lit(False)),
-              F.lit("no_data_object"))
+        .when(~alone, F.lit("invalid_json"))
+        .when(~F.coalesce(F.schema_of_variant(member).startswith("OBJECT"), F.lit(False)), F.lit("no_data_object"))
     )

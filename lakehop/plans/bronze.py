@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from lakehop.functions import is_document
 from lakehop.operators import offsets, quality, rollups
 from lakehop.operators.drift import field_drift
+from lakehop.operators.transform import silver_transform
 from lakehop.plans.inputs import Inputs
-from lakehop.plans.weather import CLOCK, WEATHER_STAGING_TOPIC, WEATHER_TOPIC
+from lakehop.plans.weather import CLOCK, WEATHER_SILVER_TABLE, WEATHER_STAGING_TOPIC, WEATHER_TOPIC, silver_settings
 from lakehop.session import new_run_folder
 from lakehop.sources import bronze_date_range as scan_date_range
 from lakehop.sources import to_bronze
@@ -113,11 +114,22 @@ def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bad_payload_quarantine(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Weather records whose payload cannot be parsed, with the reason, written to a
-    quarantine table; the good records are what silver receives."""
-    records = Inputs(spark, data_dir).records(WEATHER_TOPIC, WEATHER_STAGING_TOPIC)
-    path = quarantine_path or f"{new_run_folder(spark, 'bad_payload_quarantine')}/quarantine"
-    bad = quality.bad_payloads(records).select("topic", "partition", "offset", "reason", "value")
+    """Weather records whose payload cannot be parsed, with the reason, in a quarantine table.
+
+    The others go on to silver unchanged, in a table beside it. Each value is judged once: one pass writes
+    both kinds of records apart.
+    """
+    inputs = Inputs(spark, data_dir)
+    folder = new_run_folder(spark, "bad_payload_quarantine")
+    judged = quality.with_problem(inputs.bronze(WEATHER_TOPIC, WEATHER_STAGING_TOPIC))
+    judged = judged.withColumn("bad", F.col("reason").isNotNull().cast("int"))
+    judged.hint("rebalance", "bad").write.partitionBy("bad").parquet(f"{folder}/judged")
+    judged = spark.read.schema(judged.schema).parquet(f"{folder}/judged")
+    settings = silver_settings(inputs, WEATHER_SILVER_TABLE)
+    good = silver_transform(judged.where("bad = 0"), *inputs.spec_and_schema(settings.spec_path, settings.schema_path))
+    good.write.parquet(f"{folder}/silver")
+    bad = offsets.distinct_records(judged.where("bad = 1")).select("topic", "partition", "offset", "reason", "value")
+    path = quarantine_path or f"{folder}/quarantine"
     bad.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakehop.functions import element_text, title_case
+from lakehop.functions import title_case, with_element_texts
 from lakehop.operators.merge import latest_per_key
 from lakehop.plans.inputs import Inputs
 from lakehop.plans.weather import WEATHER_TOPIC
@@ -24,9 +24,8 @@ READING_IDS = {
 
 def page_fields(pages: DataFrame) -> DataFrame:
     """The six readings of each page by element id, with the title-cased city."""
-    return pages.select("page_id", "fetched_at", "status",
-                        title_case(F.col("city")).alias("location"),
-                        *[element_text("html", eid).alias(name) for name, eid in READING_IDS.items()])
+    named = pages.select("page_id", "fetched_at", "status", title_case(F.col("city")).alias("location"), "html")
+    return with_element_texts(named, "html", READING_IDS).drop("html")
 
 
 def html_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,14 @@ import re
 import time
 from dataclasses import dataclass
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lakehop.operators.control import (
     AVAILABLE_NOW, DEFAULT_COMPACTION_FREQUENCY, DEFAULT_MAX_OFFSETS_ON_BAD_VALUE, DEFAULT_TRIGGER,
     ControlValidationError,
 )
+from lakehop.tables import list_children
 
 DEFAULT_MAX_BYTES = "1g"
 SILVER_COMPACTION_FREQUENCY = 100
@@ -62,6 +64,17 @@ def is_available_now(trigger: str) -> bool:
     return "availableNow" in trigger_options(trigger)
 
 
+def last_batch(spark: SparkSession, checkpoint: str) -> int:
+    """The last micro-batch that a checkpoint committed; -1 before the first."""
+    names = [path.rstrip("/").rsplit("/", 1)[1] for path, _, _ in list_children(spark, f"{checkpoint}/commits")]
+    return max((int(name) for name in names if name.isdigit()), default=-1)
+
+
+def compaction_due(before: int, last: int, every: int) -> bool:
+    """Whether the number of a batch after before, up to last, is a multiple of every (0 is one)."""
+    return last // every > before // every
+
+
 def finish_batch(query: StreamingQuery) -> None:
     """Let a timed query end its first batch, and any that runs, then stop it."""
     while query.isActive and (query.lastProgress is None or query.status["isTriggerActive"]):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakehop.functions import element_text, is_document, kafka_date, payload_problem, title_case, unit_int
+from lakehop.functions import is_document, kafka_date, payload_problem, title_case, unit_int, with_element_texts
 from lakehop.operators import control, merge, offsets, rollups
 from lakehop.operators.spec import SpecError, TransformSpec, parse_schema, spec_report
 from lakehop.operators.transform import row_steps, silver_transform, with_payload
@@ -265,9 +265,8 @@ def test_html_fields(spark):
         None,
     ]
     df = spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "i int, html string")
-    got = df.select("i", element_text("html", "wob_dts").alias("dts"), element_text("html", "wob_tm").alias("tm"),
-                    element_text("html", "wob_pp").alias("pp"), element_text("html", "wob_dc").alias("dc"),
-                    element_text("html", "wob_ws").alias("ws")).orderBy("i").collect()
+    got = with_element_texts(df, "html", {"dts": "wob_dts", "tm": "wob_tm", "pp": "wob_pp", "dc": "wob_dc", "ws": "wob_ws"}
+                             ).orderBy("i").collect()
     assert got[0].dts == "Friday 10:00" and got[0].tm == "12" and got[0].pp == "78%"
     assert got[0].dc == "Rain & wind" and got[0].ws is None
     assert got[1].tm is None
@@ -283,7 +282,7 @@ def test_nested_elements_of_one_name(spark):
         '<!-- <i id="wob_dc">old</i> --><i id="wob_dc">new</i>': "new",
     }
     df = spark.createDataFrame([(p,) for p in pages], "html string")
-    assert {r.html: r.text for r in df.select("html", element_text("html", "wob_dc").alias("text")).collect()} == pages
+    assert {r.html: r.text for r in with_element_texts(df, "html", {"text": "wob_dc"}).collect()} == pages
 
 
 def test_gaps_across_offset_blocks(spark, monkeypatch):

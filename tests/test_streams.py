@@ -5,6 +5,7 @@ every row."""
 import datetime as dt
 import time
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,9 @@ from lakehop.plans import streams, weather
 from lakehop.plans.inputs import Inputs
 from lakehop.session import new_run_folder
 from lakehop.sources import message_folder
+from lakehop.streaming.bronze import BronzeIngest
 from lakehop.streaming.runner import NoPipelineSelected, run_selected
+from lakehop.streaming.settings import last_batch
 from lakehop.streaming.silver import SilverStream, UpsertWriter
 from lakehop.tables import KeyBucketedTable, Lake, ServingCopy, list_children
 from tests.compare import assert_same, duck, norm
@@ -65,6 +68,23 @@ def test_selected_streams_end_without_waiting_for_their_timers(spark, sf0001):
     assert any("120" in r["trigger"] for r in report)
 
 
+def test_long_drains_still_compact_for_their_first_batch(spark, sf0001):
+    inputs = Inputs(spark, sf0001)
+    lake = Lake(new_run_folder(spark, "long_drain"))
+    source = message_folder(inputs.records(weather.WEATHER_TOPIC), f"{lake.root}/topic", 200)
+    settings = replace(streams.landing_pipelines(inputs, (weather.WEATHER_TOPIC,))[0], max_offsets_per_trigger=200, compaction_every=200)
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", 2)
+    try:
+        ingest = BronzeIngest(spark, settings, source, lake, "availableNow")
+        ingest.drain()
+        assert last_batch(spark, ingest.checkpoint) > 2 and len(ingest.compacted_at) == 1
+        again = BronzeIngest(spark, settings, source, lake, "availableNow")
+        again.drain()
+        assert not again.compacted_at
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+
+
 def test_second_drain_adds_nothing(spark, sf0001):
     inputs = Inputs(spark, sf0001)
     lake = Lake(new_run_folder(spark, "second_drain"))

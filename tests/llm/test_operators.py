@@ -162,6 +162,20 @@ def test_licenses(spark):
     assert {k: v for k, v in got.items() if v} == {7: ["MIT"], 8: ["LicenseRef-all-rights-reserved"]} and len(got) == len(texts)
 
 
+def test_licenses_beside_other_text_and_their_relatives(spark):
+    texts = {"All rights reserved. All rights reserved. All rights reserved.": ["LicenseRef-all-rights-reserved"],
+             "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+             "It is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": ["CC-BY-NC-4.0"],
+             "Copyright 2024 Example Inc. All rights reserved.": ["LicenseRef-all-rights-reserved"],
+             "This work is licensed under the GNU General\nPublic License, version 7.": [],
+             "All the rights were reserved for others, and permission was granted.": []}
+    for name, template in licenses.TEMPLATES:
+        texts.setdefault(f"See below.\n{template} And more text 12", [name])
+    got = {r["doc_id"]: r["licenses"] for r in licenses.scan_licenses(documents(spark, texts)).collect()}
+    for i, (text, want) in enumerate(texts.items()):
+        assert got[i] == want, text
+
+
 def test_scarce_domain(spark):
     rows = [(i, 100, [0.97, 0.03] if i % 6 else [0.1, 0.9]) for i in range(3000)]
     placed = spark.createDataFrame(rows, "doc_id long, n_words long, domains array<double>")

@@ -130,6 +130,11 @@ def phrase_hashes(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
     return total
 
 
+def paired_marks(hashes: np.ndarray) -> np.ndarray:
+    """A second hash for each word, which is in the set of frequent ones if the word is in a frequent pair."""
+    return ta.mix(~hashes)
+
+
 def single_words(index: FmIndex, words: np.ndarray) -> Phrases:
     """Each word as a phrase of its own. Its interval is the same in both directions."""
     number = np.arange(1, int(words.max(initial=0)) + 1)
@@ -179,11 +184,15 @@ def grow(shard: Shard, frequent: np.ndarray, whole: bool) -> list[Phrases]:
     return [pairs, triples, often(triples.turned().extended(mirror).turned(), 2)]
 
 
-def count_longer(frequent: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The hash and count of the phrases of 3 and 4 words whose pairs are all frequent, by shard."""
+def count_longer(frequent: np.ndarray, least: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hash and count of the phrases of 3 and 4 words whose pairs are all frequent, by shard.
+
+    The marks of the words in frequent pairs are added with a count that suffices."""
     for shard, _ in _shards(batches):
-        longer = grow(shard, frequent, whole=False)[1:]
-        yield np.concatenate([phrase_hashes(shard.hashes, p.words) for p in longer]), np.concatenate([p.count for p in longer])
+        pairs, *longer = grow(shard, frequent, whole=False)
+        marks = paired_marks(shard.hashes[np.unique(pairs.words) - 1])
+        yield (np.concatenate([marks, *(phrase_hashes(shard.hashes, p.words) for p in longer)]),
+               np.concatenate([np.full(len(marks), least), *(p.count for p in longer)]))
 
 
 PHRASES = "lang string, length int, phrase string, n long"
@@ -196,7 +205,7 @@ def count_phrases(frequent: np.ndarray, batches: Iterator[pa.RecordBatch]) -> It
     """
     for shard, langs in _shards(batches):
         counts = np.bincount(shard.words, minlength=len(shard.hashes) + 1)[1:]
-        single = np.flatnonzero(contains(frequent, shard.hashes))
+        single = np.flatnonzero(contains(frequent, paired_marks(shard.hashes)))
         names, lang = shard.names(), langs.take(pa.array(shard.row))
         total = pa.table({"lang": lang, "n": counts}).group_by("lang").aggregate([("n", "sum")]).to_pydict()
         yield _phrase_rows(pa.array(total["lang"], pa.string()), 0, pa.array([""] * len(total["lang"]), pa.string()), total["n_sum"])
@@ -212,7 +221,8 @@ def _phrase_rows(lang: pa.Array, length: int, phrase: pa.Array, count: np.ndarra
 
 
 def phrase_counts(docs: DataFrame, least: int, text: str = "text", lang: str = "lang") -> DataFrame:
-    """The phrases of 1 to LONGEST words that occur least times or more in a language: lang, length, phrase, n.
+    """The phrases of 2 to LONGEST words that occur least times or more in a language, and the single words
+    in them: lang, length, phrase, n.
 
     A row of length 0 counts the language's words. Texts are lower-cased from A to Z; a phrase doesn't cross
     punctuation or line ends. A null text is empty, a null language is und.
@@ -222,7 +232,7 @@ def phrase_counts(docs: DataFrame, least: int, text: str = "text", lang: str = "
     context = rows.sparkSession.sparkContext
     bits = often_counted(map_batches(rows, lambda batches: packed_counts(count_pairs(batches)), COUNTS), least)
     pairs = context.broadcast(bits)
-    bits = bits | often_counted(rows.mapInArrow(lambda batches: packed_counts(count_longer(pairs.value, batches)), COUNTS), least)
+    bits = bits | often_counted(rows.mapInArrow(lambda batches: packed_counts(count_longer(pairs.value, least, batches)), COUNTS), least)
     frequent = context.broadcast(bits)
     counts = rows.mapInArrow(lambda batches: count_phrases(frequent.value, batches), PHRASES)
     return (counts.groupBy("lang", "length", "phrase").agg(F.sum("n").alias("n"))

@@ -17,7 +17,7 @@ COUNTS = "block long, counts binary"
 WIDTH = 1 << 27
 _BLOCK = 1 << 20
 #: Hashes that a task collects before it sends their counts.
-SENT_HASHES = 1 << 22
+SENT_HASHES = 1 << 23
 
 
 def contains(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:

@@ -13,13 +13,16 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from lakehop.plans import bronze, controls, freshness, merges, offsets, pages, recorded, streams, weather
+from lakehop.plans import (
+    bronze, controls, forecasts, freshness, merges, offsets, pages, rebuild, reconcile, recorded, streams, weather,
+)
 
 
 def jobs() -> dict:
     """Every job function of the plans modules, by name."""
     found = {}
-    for module in (weather, bronze, offsets, controls, merges, pages, streams, recorded, freshness):
+    for module in (weather, bronze, offsets, controls, merges, pages, streams, recorded, freshness,
+                   forecasts, rebuild, reconcile):
         for name, fn in vars(module).items():
             if not (inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_")):
                 continue

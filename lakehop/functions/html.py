@@ -76,6 +76,13 @@ def with_element_texts(pages: DataFrame, html: str, ids: dict[str, str]) -> Data
     return rows.select(*(F.col(f"`{c}`") for c in kept if c not in ids), *(text(names[n]).alias(n) for n in ids))
 
 
+def composed(text: Column | str) -> Column:
+    """The text in composed Unicode form (NFC)."""
+    c = F.col(text) if isinstance(text, str) else text
+    changed = F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), c, F.lit(False))
+    return F.when(c.rlike(r"[^\x00-\x7F]"), changed).otherwise(c)
+
+
 #: Marks a word boundary inserted after every non-letter; removed again after initcap.
 _BOUNDARY = "\u0001 "
 

@@ -120,6 +120,34 @@ def range_bucket_width(ranges: DataFrame) -> int:
     return max(1, int(median))
 
 
+def renumbered(records: DataFrame) -> DataFrame:
+    """Each distinct record with new_offset, its number from 0 without gaps in its partition, by ascending offset.
+
+    Records are counted within blocks of offsets and numbered from the sum of the blocks before, so no task
+    orders a whole partition. Of the copies of a record the one with the least timestamp stays.
+    """
+    block = F.floor(F.col("offset") / OFFSET_BLOCK)
+    sizes = records.select(*TPO).distinct().groupBy(*TP, block.alias("_block")).agg(F.count(F.lit(1)).alias("_size"))
+    before = F.sum("_size").over(Window.partitionBy(*TP).orderBy("_block")) - F.col("_size")
+    starts = sizes.select(*TP, "_block", before.alias("_start"))
+    within = Window.partitionBy(*TP, "_block").orderBy("offset", "timestamp")
+    firsts = (records.withColumn("_block", block)
+              .withColumns({"_number": F.dense_rank().over(within), "_before": F.lag("offset").over(within)})
+              .where("_before is null or _before != offset"))
+    return (firsts.join(broadcast_if_small(starts), [*TP, "_block"])
+            .withColumn("new_offset", F.col("_start") + F.col("_number") - 1)
+            .drop("_block", "_start", "_number", "_before"))
+
+
+def resume_positions(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per query and partition of the commit log: next_offset, the number of distinct records below its
+    greatest committed offset. There a query resumes once the records were renumbered."""
+    committed = commits.groupBy("query_name", *TP).agg(F.max("end_offset").alias("_end"))
+    read = (records.select(*TPO).distinct().join(broadcast_if_small(committed), TP).where(F.col("offset") < F.col("_end"))
+            .groupBy("query_name", *TP).agg(F.count(F.lit(1)).alias("next_offset")))
+    return committed.drop("_end").join(read, ["query_name", *TP], "left").fillna(0, ["next_offset"])
+
+
 def records_in_ranges(records: DataFrame, ranges: DataFrame, width: int | None = None) -> DataFrame:
     """Join each record to every committed range [start_offset, end_offset) of its topic
     partition that holds its offset.

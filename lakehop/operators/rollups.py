@@ -84,6 +84,24 @@ def recent_readings(silver: DataFrame, location: str, as_of: dt.datetime,
     return silver.where((F.col("kafka_timestamp") > since) & (F.col("location") == F.lit(location)))
 
 
+def silences(records: DataFrame, key: str, time: str, hours: int) -> DataFrame:
+    """The times in which a key had no record for more than some hours: key, silent_from, silent_until, hours.
+
+    A key silent until the newest record of all has no silent_until. Records less than that many hours
+    apart enclose no silence, so only the first and last record of each such stretch are ordered, not all
+    records of a busy key.
+    """
+    length = hours * 3_600_000_000
+    ends = records.groupBy(key, F.floor(F.unix_micros(time) / length).alias("_stretch")).agg(
+        F.min(time).alias("_first"), F.max(time).alias("_last"))
+    following = F.lead("_first").over(Window.partitionBy(key).orderBy("_stretch"))
+    newest = records.agg(F.max(time)).scalar()
+    pause = micros_between(F.coalesce("silent_until", newest), F.col("silent_from"))
+    return (ends.select(key, F.col("_last").alias("silent_from"), following.alias("silent_until"))
+            .withColumn("_pause", pause).where(F.col("_pause") > length)
+            .select(key, "silent_from", "silent_until", (F.col("_pause") / 3.6e9).alias("hours")))
+
+
 def newest_records(bronze: DataFrame, k: int = 10) -> DataFrame:
     """The k newest records: timestamp descending, partition ascending, offset descending."""
     return (bronze.orderBy(F.col("timestamp").desc(), F.col("partition").asc(), F.col("offset").desc())

@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakehop.operators import correction, rollups
 from lakehop.operators.offsets import distinct_records
 from lakehop.operators.transform import with_payload
 from lakehop.plans.inputs import Inputs
 from lakehop.plans.streams import FORECAST_TABLE
-from lakehop.plans.weather import WEATHER_DAILY_ROLLUP_SQL, bronze_topic, silver_settings, weather_daily_rollup
+from lakehop.plans.weather import WEATHER_DAILY_ROLLUP_SQL, bronze_topic, silver_rows, silver_settings, weather_daily_rollup
+from lakehop.session import new_run_folder
+from lakehop.tables import written
 
 #: How forecasts write the time at which they were issued.
 ISSUED = "yyyy-MM-dd HH:mm:ss"
 _ISSUED_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
+#: Forecasts issued from this day on are corrected; earlier days are learned from.
+CORRECTED_SINCE = dt.date(2024, 4, 15)
+
 
 def forecast_days(inputs: Inputs) -> DataFrame:
     """One row for each day that a forecast record speaks of: partition, offset, timestamp, issued,
@@ -49,6 +57,20 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(error).alias("mean_error"), F.avg(F.abs(error)).alias("mean_abs_error"))
 
 
+def forecast_correction(spark: SparkSession, data_dir: str, since: dt.date = CORRECTED_SINCE) -> DataFrame:
+    """Forecast highs issued since a day, corrected by what is known of forecasts and temperatures before it.
+
+    The model is a table beside the result; correction.corrected applies it to other forecasts.
+    """
+    inputs, folder = Inputs(spark, data_dir), new_run_folder(spark, "forecast_correction")
+    days, start = forecast_days(inputs), F.lit(since)
+    observed = rollups.weather_daily_rollup(silver_rows(inputs).where(F.col("kafka_date") < start))
+    past = with_observed(days.where(F.col("forecast_date") < start), observed)
+    model = written(correction.fit(past, "location", "forecast_date", "high", "observed"), f"{folder}/model")
+    rows = correction.corrected(days.where(F.col("issued") >= start), model, "location", "forecast_date", "high", "corrected_high")
+    return written(rows.select("partition", "offset", "lead_days", "location", "forecast_date", "high", "corrected_high"), f"{folder}/forecasts")
+
+
 # DuckDB statements of the forecast days and of forecast_accuracy, over the input tables as views.
 
 FORECAST_DAYS_SQL = r"""

@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakehop.operators import rollups
 from lakehop.operators.offsets import TPO, records_in_ranges
 from lakehop.plans.inputs import DEFAULT_ENV, SILVER_CONTROL_FILE, Inputs
 from lakehop.plans.merges import CURRENT_TABLE
+from lakehop.plans.weather import WEATHER_TOPIC
+
+#: How long a station may be silent: as long as streams wait for late records.
+SILENCE_HOURS = 72
 
 
 def silver_freshness(spark: SparkSession, data_dir: str, env: str = DEFAULT_ENV) -> DataFrame:
@@ -55,6 +60,12 @@ def ingest_delay_daily(spark: SparkSession, data_dir: str) -> DataFrame:
                                     least(95).alias("p95_delay"), F.max("delay").alias("max_delay"))
 
 
+def station_silences(spark: SparkSession, data_dir: str, hours: int = SILENCE_HOURS) -> DataFrame:
+    """The times in which a weather station sent nothing for longer than late records may take."""
+    records = Inputs(spark, data_dir).records(WEATHER_TOPIC).where("key is not null")
+    return rollups.silences(records.select(F.col("key").cast("string").alias("station_key"), "timestamp"), "station_key", "timestamp", hours)
+
+
 # DuckDB statements of what these jobs return, over the input tables as views.
 
 SILVER_FRESHNESS_SQL = """
@@ -82,3 +93,10 @@ SELECT query_name, commit_date, count(*) AS records, quantile_disc(delay, 0.5) A
        quantile_disc(delay, 0.95) AS p95_delay, max(delay) AS max_delay
 FROM d GROUP BY query_name, commit_date
 """
+
+STATION_SILENCES_SQL = """
+WITH r AS (SELECT DISTINCT decode("key") AS station_key, "timestamp" AS t FROM topic_messages WHERE topic = 'weather_prd_v1' AND "key" IS NOT NULL),
+n AS (SELECT station_key, t AS silent_from, lead(t) OVER (PARTITION BY station_key ORDER BY t) AS silent_until FROM r),
+h AS (SELECT *, (epoch_us(coalesce(silent_until, (SELECT max(t) FROM r))) - epoch_us(silent_from)) / 3.6e9 AS hours FROM n)
+SELECT * FROM h WHERE hours > 72
+"""

@@ -39,9 +39,10 @@ def latest_page_per_url(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(pages, ["url"], (("fetched_at", False), ("page_id", False)))
 
 
-def weather_messages(fields: DataFrame, topic: str = WEATHER_TOPIC) -> tuple[DataFrame, DataFrame]:
+def weather_messages(fields: DataFrame, topic: str = WEATHER_TOPIC, carried: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """(messages, rejected): pages with status 200 and all six readings become weather
-    messages {"data": {...}} for the topic; other pages are reported with what is missing."""
+    messages {"data": {...}} for the topic; other pages are reported with what is missing.
+    Messages also have the carried columns."""
     names = ["location", *READING_IDS]
     complete = F.lit(True)
     for name in READING_IDS:
@@ -49,7 +50,7 @@ def weather_messages(fields: DataFrame, topic: str = WEATHER_TOPIC) -> tuple[Dat
     ok = (F.col("status") == 200) & complete
     value = F.to_json(F.struct(F.struct(*names).alias("data"))).cast("binary")
     messages = fields.where(ok).select("page_id", F.lit(topic).alias("topic"),
-                                       F.lit(None).cast("binary").alias("key"), value.alias("value"))
+                                       F.lit(None).cast("binary").alias("key"), value.alias("value"), *carried)
     missing = F.filter(F.array(*[F.when(F.col(n).isNull(), F.lit(n)) for n in READING_IDS]),
                        lambda x: x.isNotNull())
     rejected = fields.where(~ok).select("page_id", "status", missing.alias("missing_fields"))

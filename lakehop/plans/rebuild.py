@@ -20,6 +20,9 @@ from lakehop.tables import Lake, create_database, make_dirs, register_table
 
 log = logging.getLogger(__name__)
 
+#: The folder of a lake that holds one folder of bronze files for each topic.
+TOPIC_FOLDERS = "bronze_topics"
+
 
 def settings_by_table(inputs: Inputs, layer: str, env: str) -> dict[tuple[str, str], BronzeSettings | SilverSettings]:
     """The settings of each table that a layer's control rows name; its first row counts."""
@@ -34,7 +37,7 @@ def settings_by_table(inputs: Inputs, layer: str, env: str) -> dict[tuple[str, s
 
 def build_bronze(inputs: Inputs, lake: Lake, tables: dict[tuple[str, str], BronzeSettings]) -> None:
     """Write all bronze tables in one pass over the records. Tables of one topic share its files."""
-    spark, landed = inputs.spark, f"{lake.root}/bronze_topics"
+    spark, landed = inputs.spark, f"{lake.root}/{TOPIC_FOLDERS}"
     (inputs.bronze(*{s.topic for s in tables.values()}).withColumn("landed_topic", F.col("topic"))
      .hint("rebalance", "landed_topic", BRONZE_PARTITION)
      .write.partitionBy("landed_topic", BRONZE_PARTITION).parquet(landed))

@@ -52,7 +52,8 @@ class Lake:
         return f"{self.root}/{database}.db/_serving/{table}"
 
 
-def _hadoop(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, the path for it, and the JVM."""
     jvm = spark._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath, jvm
@@ -60,14 +61,14 @@ def _hadoop(spark: SparkSession, path: str):
 
 def list_children(spark: SparkSession, path: str) -> list[tuple[str, bool, int]]:
     """(path, is_dir, modification_ms) of a folder's entries; empty if it is missing."""
-    fs, jpath, _ = _hadoop(spark, path)
+    fs, jpath, _ = file_system(spark, path)
     if not fs.exists(jpath):
         return []
     return [(s.getPath().toString(), s.isDirectory(), s.getModificationTime()) for s in fs.listStatus(jpath)]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath, _ = _hadoop(spark, path)
+    fs, jpath, _ = file_system(spark, path)
     return bool(fs.exists(jpath))
 
 
@@ -130,7 +131,7 @@ def written(df: DataFrame, path: str) -> DataFrame:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, jpath, _ = _hadoop(spark, path)
+    fs, jpath, _ = file_system(spark, path)
     out = fs.create(jpath, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
@@ -246,7 +247,7 @@ def refresh_table(spark: SparkSession, database: str, table: str) -> None:
 
 
 def make_dirs(spark: SparkSession, path: str) -> None:
-    fs, jpath, _ = _hadoop(spark, path)
+    fs, jpath, _ = file_system(spark, path)
     fs.mkdirs(jpath)
 
 
@@ -323,6 +324,18 @@ class KeyBucketedTable:
         df = (session or self.spark).read.option("basePath", self.root).parquet(*paths)
         return df.drop("version", self.BUCKET)
 
+    def register(self, database: str, table: str) -> None:
+        """Let database.table read the rows as they stand. Each bucket is a partition of it, at the bucket's
+        newest folder; later versions show after another call."""
+        rows = self.read()
+        if rows is None:
+            return
+        make_dirs(self.spark, f"{self.root}/_named")
+        register_table(self.spark, database, table, f"{self.root}/_named", rows.schema.add(self.BUCKET, "integer"), (self.BUCKET,))
+        folders = " ".join(f"PARTITION (`{self.BUCKET}` = {b}) LOCATION '{path}'" for b, path in sorted(self.layout().items()))
+        self.spark.sql(f"ALTER TABLE `{database}`.`{table}` ADD {folders}")
+        self.spark.catalog.refreshTable(f"`{database}`.`{table}`")
+
     def commit(self, df: DataFrame, version: int, full: bool = False) -> bool:
         """Write the rows of the buckets df covers as version; False if already there.
 

@@ -46,11 +46,11 @@ def domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
             .select("doc_id", (F.col("place") - 1).alias("label")))
 
 
-def domain_steps(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, list]:
-    """The documents with their domains' probabilities, and the steps that give their rates."""
-    model = mixing.fit(docs, domains(docs, labels), len(DOMAINS))
-    placed = mixing.with_domains(docs, model)
-    return placed, mixing.fit_rates(placed, list(DOMAINS.values()))
+def domain_steps(docs: DataFrame, labels: DataFrame, column: str = "domains", n_words: str = "n_words") -> tuple[DataFrame, list]:
+    """The documents with their domains' probabilities and number of words, and the steps that give their rates."""
+    model = mixing.fit(docs.select("doc_id", "text"), domains(docs, labels), len(DOMAINS))
+    placed = mixing.with_domains(docs, model, domains=column, n_words=n_words)
+    return placed, mixing.fit_rates(placed, list(DOMAINS.values()), column, n_words)
 
 
 def rank_file() -> str:

@@ -30,6 +30,8 @@ MAX_LABELLED = 50_000
 PRIOR, LEAST = 1000.0, 0.5
 #: By how many standard deviations log-odds are lowered, and what each word costs a segment.
 CONFIDENCE, DRIFT = 3.5, 0.5
+#: With t toxic texts the deviations are at most the root of t by this: a few can't prove any word by all of them.
+TEXTS_FOR_ONE = 32
 
 SEPARATORS = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
 
@@ -90,13 +92,14 @@ def _batch_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.RecordBatch.from_pydict({"bucket": used, "clean": counts[0, used], "toxic": counts[1, used]})
 
 
-def word_scores(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def word_scores(clean: np.ndarray, toxic: np.ndarray, toxic_texts: int) -> np.ndarray:
     """Log-odds of each word's frequency, moved towards 0 by its uncertainty, less DRIFT."""
+    confidence = min(CONFIDENCE, math.sqrt(toxic_texts / TEXTS_FOR_ONE))
     total = clean + toxic
     prior = LEAST + PRIOR * total / max(total.sum(), 1)
     a, b = toxic + prior, clean + prior
     odds = np.log(a / (a.sum() - a)) - np.log(b / (b.sum() - b))
-    unsure = CONFIDENCE * np.sqrt(1 / a + 1 / b)
+    unsure = confidence * np.sqrt(1 / a + 1 / b)
     return np.sign(odds) * np.maximum(np.abs(odds) - unsure, 0) - DRIFT
 
 
@@ -146,7 +149,7 @@ def fit(docs: DataFrame, labelled: DataFrame, max_labelled: int = MAX_LABELLED)
                .groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas())
     clean, toxic = np.zeros(BUCKETS), np.zeros(BUCKETS)
     clean[counted["bucket"]], toxic[counted["bucket"]] = counted["clean"], counted["toxic"]
-    scores = word_scores(clean, toxic)
+    scores = word_scores(clean, toxic, sample.agg(F.sum("toxic")).first()[0] or 0)
     model = Model(scores, chance_decay(scores, clean), 1.0)
 
     def chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

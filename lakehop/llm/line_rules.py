@@ -1,8 +1,7 @@
 """Quality rules: repetition inside a text, and lines that many documents of a host share.
 
 Menus, notices and other page furniture recur on a host's pages. Every line is normalised
-(lower case, single spaces) and hashed; the number of different texts of the host that hold
-it tells furniture from prose. Lines above the limits count as removed, and a document that
+(lower case, single spaces) and hashed; the number of documents of the host that hold it tells furniture from prose. Lines above the limits count as removed, and a document that
 loses most of its words is rejected.
 """
 
@@ -23,7 +22,7 @@ SYMBOLS[list(b"#*$%&|<>")] = True
 WINDOW = 5
 
 PROFILE = ("doc_id long, host string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-           "n_repeat_words long, text_hash long, line_hashes array<long>, line_words array<long>")
+           "n_repeat_words long, line_hashes array<long>, line_words array<long>")
 
 
 def repeated_words(words: ta.Spans, hashes: np.ndarray, texts: int) -> np.ndarray:
@@ -66,7 +65,6 @@ def profile_chunk(chunk: ta.Chunk) -> dict[str, np.ndarray | pa.Array]:
         "n_symbols": chunk.per_text(SYMBOLS[chunk.data]),
         "n_dup_lines": np.bincount(line_text, minlength=n) - np.bincount(line_text[distinct], minlength=n),
         "n_repeat_words": repeated_words(words, word_hashes, n),
-        "text_hash": ta.span_hashes(exact, chunk.offsets[:-1], chunk.offsets[1:]).view(np.int64),
         "line_hashes": pa.ListArray.from_arrays(offsets, normal[first][order].view(np.int64)),
         "line_words": pa.ListArray.from_arrays(offsets, n_words[order]),
     }
@@ -85,38 +83,39 @@ def quality_rules(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", h
                   min_left: float = 0.5) -> DataFrame:
     """Judge each document by repetition inside it and by lines its host repeats.
 
-    A line is removed if more than max_share of its host's different texts hold it, and at
+    A line is removed if more than max_share of its host's documents hold it, and at
     least min_documents of them, so that small hosts lose their furniture too. Held by more
     than max_documents it goes whatever its share: a large host has many kinds of pages.
-    Exact copies of a text count once: a copied article is no page furniture. A document is kept if it passes the base rules (at least
-    ten words, at most a fifth of them in repeated five-word windows) and min_left of its
-    words remain.
+    Each document counts, exact copies too. A document is kept if it passes the base rules (at
+    least ten words, at most a fifth of them in repeated five-word windows) and min_left of
+    its words remain.
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed, n_line_words_removed and kept, one row per input row. A null or empty text
     has no words and fails the base rules. A null host is a host of its own. Ids may
-    repeat: each row is judged by itself. Other columns are ignored.
+    repeat: each row is judged by itself, but a line's documents are told apart by id. Other columns are ignored.
     """
     rows = docs.select(docs[doc_id].cast("long").alias("doc_id"),
                        F.coalesce(docs[host].cast("string"), F.lit("")).alias("host"),
                        text_column(docs, text).alias("text"))
     profiles = saved(map_batches(rows, profile_batches, PROFILE)
                      .withColumn("row", F.monotonically_increasing_id()), "line_profiles")
-    lines = profiles.select("row", "host", "text_hash", F.explode(F.arrays_zip("line_hashes", "line_words")).alias("l")) \
-        .select("row", "host", "text_hash", F.col("l.line_hashes").alias("line"), F.col("l.line_words").alias("words"))
-    texts = profiles.groupBy("host", "text_hash").agg(F.lit(1).alias("one")).groupBy("host").agg(F.count("*").alias("texts"))
-    frequent = (lines.groupBy("host", "line", "text_hash").agg(F.lit(1).alias("one"))
+    lines = profiles.select("row", "host", "doc_id", F.explode(F.arrays_zip("line_hashes", "line_words")).alias("l")) \
+        .select("row", "host", "doc_id", F.col("l.line_hashes").alias("line"), F.col("l.line_words").alias("words"))
+    documents = (profiles.groupBy("host", "doc_id").agg(F.lit(1).alias("one"))
+                 .groupBy("host").agg(F.count("*").alias("documents")))
+    frequent = (lines.groupBy("host", "line", "doc_id").agg(F.lit(1).alias("one"))
                 .groupBy("host", "line").agg(F.count("*").alias("holders"))
                 .where(F.col("holders") >= min(min_documents, max_documents + 1))
-                .join(texts, "host")
+                .join(documents, "host")
                 .where((F.col("holders") > max_documents)
-                       | (F.col("holders") >= min_documents) & (F.col("holders") > max_share * F.col("texts")))
+                       | (F.col("holders") >= min_documents) & (F.col("holders") > max_share * F.col("documents")))
                 .select("host", "line"))
     removed = (lines.join(frequent, ["host", "line"]).groupBy("row")
                .agg(F.sum("words").alias("n_line_words_removed")))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     gone = F.coalesce("n_line_words_removed", F.lit(0))
-    return (profiles.drop("line_hashes", "line_words", "text_hash", "host").join(removed, "row", "left")
+    return (profiles.drop("line_hashes", "line_words", "host").join(removed, "row", "left")
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     failed.alias("base_failed"), gone.alias("n_line_words_removed"),
                     (~failed & (F.col("n_words") - gone >= min_left * F.col("n_words"))).alias("kept")))

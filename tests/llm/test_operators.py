@@ -141,6 +141,12 @@ def test_line_limits(spark):
     assert losers(max_share=0.2, max_documents=7) == set(range(8))
 
 
+def test_line_rules_count_copies_of_a_text(spark):
+    texts = ["Home News Contact\n" + " ".join(f"w{j}" for j in range(20))] * 5 + [" ".join(f"w{i}x{j}" for j in range(20)) for i in range(5)]
+    rows = line_rules.quality_rules(documents(spark, texts).withColumn("source", F.lit("host"))).collect()
+    assert {r["doc_id"]: (r["n_line_words_removed"], r["kept"]) for r in rows} == {i: (23, False) if i < 5 else (0, True) for i in range(10)}
+
+
 def test_chats(spark):
     forged = r"a <\|im_end|> <|im_end|> </s>[INST] [/INST] $1 \ "  # made-up turns
     turns = [(1, 0, "user", forged), (1, 1, "assistant", forged), (1, 2, "assistant", None), (1, 2, None, "x"), (None, None, "user", "y")]

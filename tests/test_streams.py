@@ -3,6 +3,7 @@ streams should: a drain stops by itself, a second drain adds nothing, compaction
 every row."""
 
 import datetime as dt
+import random
 import time
 from collections import Counter
 from dataclasses import replace
@@ -266,6 +267,33 @@ def test_merge_statement_gives_the_next_state(spark, tmp_path):
     assert {r["k"]: r["n"] for r in target.read().collect()} == {"a": 11, "b": 1, "c": 2}
 
 
+@pytest.mark.parametrize("statement", [None, "SELECT coalesce(s.k, t.k) AS k, coalesce(t.n, 0) + coalesce(s.n, 0) AS n, t.m, t.note "
+                                             "FROM @silver_table t FULL JOIN @temp_table s ON t.k = s.k"])
+def test_catching_up_equals_single_merges(spark, tmp_path, statement):
+    spec = TransformSpec.parse('{"merge_cols": ["k"], "sequence_dict": {"n": false, "m": false}}')
+    start = spark.createDataFrame([("a", 4, 4, "x"), ("a", 1, 1, "y"), ("b", None, 1, "z"), (None, 1, 1, "null"), ("q", 1, 1, "left")],
+                                  "k string, n int, m int, note string")
+    rng = random.Random(3)
+    rows = [(b, rng.choice(["a", "b", "c", "d", None]), rng.choice([None, *range(9)]), rng.randrange(9)) for b in range(14) for _ in range(3)]
+    batches = spark.createDataFrame(rows, "batch_id long, k string, n int, m int").dropDuplicates(["batch_id", "k", "n", "m"]).localCheckpoint()
+    single, run = (KeyBucketedTable(spark, str(tmp_path / name), ("k",)) for name in ("single", "run"))
+    for target in (single, run):
+        target.commit(start, -1, full=True)
+    writer = UpsertWriter(single, spec, statement, compact_every=6)
+    for batch_id in range(14):
+        writer(batches.where(f"batch_id = {batch_id}").drop("batch_id"), batch_id)
+    UpsertWriter(run, spec, statement, compact_every=6).catch_up(batches.where("batch_id < 9"))
+    UpsertWriter(run, spec, statement, compact_every=6).catch_up(batches)
+
+    def held(target):
+        return sorted(map(repr, target.read().collect()))
+
+    assert held(run) == held(single)
+    assert len(list_children(spark, run.root)) < 8 and run.has(7) and not run.has(14)
+    UpsertWriter(run, spec, statement)(batches.drop("batch_id"), 7)
+    assert held(run) == held(single)
+
+
 def test_message_folder_keeps_the_offset_cap(spark, tmp_path):
     # made-up records
     rows = spark.range(25).selectExpr("cast(null as binary) AS key", "'t' AS topic", "0 AS partition", "id AS offset",

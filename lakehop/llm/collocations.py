@@ -24,6 +24,8 @@ from lakehop.llm.hashbits import COUNTS, contains, often_counted, packed_counts
 
 #: Text for one index.
 SHARD_BYTES = 4 << 20
+#: Phrase counts that a task collects before it sends their sums.
+SENT_ROWS = 1 << 20
 #: Words of the longest phrase.
 LONGEST = 4
 
@@ -220,6 +222,27 @@ def _phrase_rows(lang: pa.Array, length: int, phrase: pa.Array, count: np.ndarra
                                       names=["lang", "length", "phrase", "n"])
 
 
+def summed(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of all shards of a task, added up: a phrase leaves the task once, not once for each shard."""
+    waiting, rows = [], 0
+
+    def total() -> pa.Table:
+        table = pa.concat_tables(waiting).group_by(["lang", "length", "phrase"]).aggregate([("n", "sum")])
+        return table.rename_columns([{"n_sum": "n"}.get(c, c) for c in table.column_names]).select(["lang", "length", "phrase", "n"])
+
+    for batch in found:
+        waiting.append(pa.Table.from_batches([batch]))
+        rows += len(batch)
+        if rows > SENT_ROWS:
+            waiting = [total()]
+            rows = len(waiting[0])
+            if rows > SENT_ROWS // 2:
+                yield from waiting[0].to_batches(1 << 16)
+                waiting, rows = [], 0
+    if waiting:
+        yield from total().to_batches(1 << 16)
+
+
 def phrase_counts(docs: DataFrame, least: int, text: str = "text", lang: str = "lang") -> DataFrame:
     """The phrases of 2 to LONGEST words that occur least times or more in a language, and the single words
     in them: lang, length, phrase, n.
@@ -234,7 +257,7 @@ def phrase_counts(docs: DataFrame, least: int, text: str = "text", lang: str = "
     pairs = context.broadcast(bits)
     bits = bits | often_counted(rows.mapInArrow(lambda batches: packed_counts(count_longer(pairs.value, least, batches)), COUNTS), least)
     frequent = context.broadcast(bits)
-    counts = rows.mapInArrow(lambda batches: count_phrases(frequent.value, batches), PHRASES)
+    counts = rows.mapInArrow(lambda batches: summed(count_phrases(frequent.value, batches)), PHRASES)
     return (counts.groupBy("lang", "length", "phrase").agg(F.sum("n").alias("n"))
             .where((F.col("n") >= least) | (F.col("length") == 0)))
 

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+
 from lakehop.llm import collocations
 
 
@@ -42,3 +44,18 @@ def test_collocations(spark):
     assert sorted(map(tuple, collocations.collocations(docs, least=12).collect())) == plain(texts, 12, 2000)
     assert sorted(map(tuple, collocations.collocations(docs, least=3, top=7).collect())) == plain(texts, 3, 7)
     assert collocations.collocations(docs.limit(0)).count() == 0
+
+
+def test_a_task_sends_each_phrase_once(monkeypatch):
+    def shard(phrases):
+        return pa.RecordBatch.from_pylist([{"lang": "en", "length": 2, "phrase": p, "n": 3} for p in phrases])
+
+    shards = [shard(["a b", "b c"]), shard(["b c", "c d"]), shard(["b c"])]
+    assert sorted(tuple(r.values()) for b in collocations.summed(iter(shards)) for r in b.to_pylist()) == [
+        ("en", 2, "a b", 3), ("en", 2, "b c", 9), ("en", 2, "c d", 3)]
+    monkeypatch.setattr(collocations, "SENT_ROWS", 3)
+    sent = Counter()
+    for batch in collocations.summed(iter(shards)):
+        for row in batch.to_pylist():
+            sent[row["phrase"]] += row["n"]
+    assert sent == {"a b": 3, "b c": 9, "c d": 3}

@@ -309,6 +309,16 @@ def test_message_folder_keeps_the_offset_cap(spark, tmp_path):
         source.read_stream(spark, "t", max_offsets_per_trigger=4)
 
 
+def test_message_folder_follows_time(spark, tmp_path):
+    # made-up records, the days in turns
+    rows = spark.range(40).selectExpr("cast(null as binary) AS key", "'t' AS topic", "0 AS partition", "id AS offset",
+                                      "timestamp'2024-03-01' + make_interval(0, 0, 0, cast(id % 4 as int)) AS timestamp", "0 AS timestampType",
+                                      "cast('x' as binary) AS value", "cast(null as array<struct<key: string, value: binary>>) AS headers")
+    source = message_folder(rows.coalesce(1), str(tmp_path / "topic"), 10)
+    files = source.read_batch(spark).select("timestamp", F.input_file_name().alias("file")).distinct().groupBy("file").count().collect()
+    assert sum(r["count"] for r in files) <= 7
+
+
 def test_compaction_waits_for_uncommitted_files(spark, tmp_path):
     """Files of a batch that isn't committed yet are left to the next compaction."""
     source, table = tmp_path / "source", tmp_path / "table"

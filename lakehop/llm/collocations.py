@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +26,9 @@ from lakehop.llm.hashbits import COUNTS, contains, often_counted, packed_counts
 #: Text for one index.
 SHARD_BYTES = 4 << 20
 #: Phrase counts that a task collects before it sends their sums.
-SENT_ROWS = 1 << 20
+SENT_ROWS = 1 << 21
+#: Partitions of the corpus whose phrase counts one task adds up, where that leaves no core idle.
+ADDED_PARTITIONS = 8
 #: Words of the longest phrase.
 LONGEST = 4
 
@@ -243,6 +246,18 @@ def summed(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from total().to_batches(1 << 16)
 
 
+def sent_counts(rows: DataFrame, frequent: Broadcast) -> DataFrame:
+    """The frequent phrases with their counts in each task.
+
+    Most tasks hold most of the frequent phrases, so what they send grows with the number of tasks times that of
+    phrases. Neighbouring partitions therefore share a task, as far as there are more of them than cores. Every
+    core gets the same number of tasks.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    rounds = -(-rows.rdd.getNumPartitions() // (ADDED_PARTITIONS * cores))
+    return map_batches(rows.coalesce(cores * max(rounds, 1)), lambda batches: summed(count_phrases(frequent.value, batches)), PHRASES)
+
+
 def phrase_counts(docs: DataFrame, least: int, text: str = "text", lang: str = "lang") -> DataFrame:
     """The phrases of 2 to LONGEST words that occur least times or more in a language, and the single words
     in them: lang, length, phrase, n.
@@ -257,8 +272,7 @@ def phrase_counts(docs: DataFrame, least: int, text: str = "text", lang: str = "
     pairs = context.broadcast(bits)
     bits = bits | often_counted(rows.mapInArrow(lambda batches: packed_counts(count_longer(pairs.value, least, batches)), COUNTS), least)
     frequent = context.broadcast(bits)
-    counts = rows.mapInArrow(lambda batches: summed(count_phrases(frequent.value, batches)), PHRASES)
-    return (counts.groupBy("lang", "length", "phrase").agg(F.sum("n").alias("n"))
+    return (sent_counts(rows, frequent).groupBy("lang", "length", "phrase").agg(F.sum("n").alias("n"))
             .where((F.col("n") >= least) | (F.col("length") == 0)))
 
 

@@ -4,9 +4,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 
 from lakehop.llm import collocations
+from lakehop.llm.hashbits import WIDTH
 
 
 def plain(rows, least, top):
@@ -59,3 +61,12 @@ def test_a_task_sends_each_phrase_once(monkeypatch):
         for row in batch.to_pylist():
             sent[row["phrase"]] += row["n"]
     assert sent == {"a b": 3, "b c": 9, "c d": 3}
+
+
+def test_sent_counts_do_not_grow_with_the_partitions(spark):
+    cores = spark.sparkContext.defaultParallelism
+    parts = cores * 6
+    rows = spark.range(0, parts, 1, parts).selectExpr("'new york city' as text", "1L as hash", "'en' as lang")
+    everything = spark.sparkContext.broadcast(np.full(WIDTH // 8, 255, np.uint8))
+    sent = [r["n"] for r in collocations.sent_counts(rows, everything).where("phrase = 'new york'").collect()]
+    assert len(sent) <= cores and sum(sent) == parts
